@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -119,16 +119,32 @@ def pairwise_products(fields: Column) -> Column:
     )
 
 
-def softmax_pool(vectors: Column, logits: Column) -> Column:
-    """sum_p a_p v_p with a = softmax(logits); the maximum is taken out first."""
-    top = F.array_max(logits)
-    weights = F.transform(logits, lambda z: F.exp(z - top))
-    total = F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-    scaled = F.zip_with(vectors, weights, lambda v, a: F.transform(v, lambda x: x * a / total))
-    return vector_total(scaled)
+def weighted_vector_sum(vectors: Column, weights: Column, width) -> Column:
+    """sum_p weights[p] * vectors[p], element-wise; ``width`` is the vector width."""
+    n = width if isinstance(width, Column) else F.lit(int(width))
+    zeros = F.array_repeat(F.lit(0.0), n)
+    pairs = F.arrays_zip(vectors.alias("v"), weights.alias("a"))
+    return F.aggregate(pairs, zeros, lambda acc, s: F.zip_with(acc, s["v"], lambda x, y: x + y * s["a"]))
 
 
-def linear_attention_pool(vectors: Column, logit_weights: Sequence[float]) -> Column:
+def with_softmax_pool(df: DataFrame, vectors: str, logits: Column, out: str) -> DataFrame:
+    """Add ``out`` = sum_p a_p v_p with a = softmax(logits) over the row's vectors.
+
+    Higher-order functions are interpreted per element, so each shared value
+    (the logits, their maximum, the normaliser) is projected once as its own
+    column instead of being recomputed inside a lambda.
+    """
+    staged = df.withColumn("_z", logits)
+    staged = staged.withColumn("_zmax", F.array_max("_z"))
+    staged = staged.withColumn("_e", F.transform("_z", lambda z: F.exp(z - F.col("_zmax"))))
+    staged = staged.withColumn("_esum", F.aggregate("_e", F.lit(0.0), lambda acc, x: acc + x))
+    staged = staged.withColumn("_a", F.transform("_e", lambda x: x / F.col("_esum")))
+    width = F.size(F.element_at(F.col(vectors), 1))
+    pooled = F.when(F.size(vectors) > 0, weighted_vector_sum(F.col(vectors), F.col("_a"), width))
+    return staged.withColumn(out, pooled).drop("_z", "_zmax", "_e", "_esum", "_a")
+
+
+def with_linear_attention_pool(df: DataFrame, vectors: str, logit_weights: Sequence[float], out: str) -> DataFrame:
     """Attention pooling whose logit is a linear form of each vector.
 
     Two stacked affine maps without activation (the attention of an
@@ -136,7 +152,7 @@ def linear_attention_pool(vectors: Column, logit_weights: Sequence[float]) -> Co
     constant, and the constant cancels in the softmax.
     """
     w = double_array(logit_weights)
-    return softmax_pool(vectors, F.transform(vectors, lambda v: dot(v, w)))
+    return with_softmax_pool(df, vectors, F.transform(vectors, lambda v: dot(v, w)), out)
 
 
 def composed_attention_weights(hidden: Sequence[Sequence[float]], out: Sequence[float]) -> list[float]:

@@ -44,3 +44,8 @@ def uniform_below(hash_col: Column, n) -> Column:
 def unit_interval(hash_col: Column) -> Column:
     """Map a seeded hash to a double uniform on ``[0, 1)``."""
     return hash_col.cast("double") / F.lit(float(2**HASH_BITS))
+
+
+def hex_value(col: Column) -> Column:
+    """A hexadecimal string read as a non-negative integer (bigint); NULL if it is not hex."""
+    return F.when(col.rlike("^[0-9a-fA-F]{1,15}$"), F.conv(col, 16, 10).cast("bigint"))

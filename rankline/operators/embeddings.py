@@ -36,17 +36,36 @@ def lookup_field_embeddings(
 
     ``table`` has columns ``field``, ``value`` and ``vec``. A missing vector
     makes the row's result NULL rather than silently shorter.
+
+    A table whose row count is within the broadcast limit is joined once per
+    field as a broadcast hash join, all in one stage and without moving the
+    rows. A larger table is joined through one unpivoted shuffle join, after
+    which each row's vectors are regrouped by ``row_key``.
     """
+    tbl = table.select("field", F.col(value_col).cast("string").alias(value_col), "vec")
+    if small_enough_to_broadcast(tbl):
+        out = df.select(row_key, *[F.col(f).cast("string").alias(f) for f in fields])
+        for i, f in enumerate(fields):
+            side = tbl.filter(F.col("field") == f).select(F.col(value_col).alias(f), F.col("vec").alias(f"_v{i}"))
+            out = out.join(F.broadcast(side), f, "left")
+        vec_cols = [F.col(f"_v{i}") for i in range(len(fields))]
+        complete = F.lit(True)
+        for v in vec_cols:
+            complete = complete & v.isNotNull()
+        vecs = F.array(*vec_cols)
+        return out.select(
+            row_key,
+            F.when(complete, vecs).alias("fields"),
+            F.when(complete, F.flatten(vecs)).alias("flat"),
+        )
     order = {f: i for i, f in enumerate(fields)}
     field_idx = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
     long = df.select(
         row_key,
         F.posexplode(F.array(*[F.col(f).cast("string") for f in fields])).alias("_fi", value_col),
     )
-    tbl = table.select(field_idx[F.col("field")].alias("_fi"), value_col, "vec")
-    if small_enough_to_broadcast(tbl):
-        tbl = F.broadcast(tbl)
-    joined = long.join(tbl, ["_fi", value_col], "left")
+    keyed = tbl.select(field_idx[F.col("field")].alias("_fi"), value_col, "vec")
+    joined = long.join(keyed, ["_fi", value_col], "left")
     grouped = joined.groupBy(row_key).agg(
         F.array_sort(F.collect_list(F.struct("_fi", "vec"))).alias("_vs"),
         F.count(F.lit(1)).alias("_n"),

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankline.functions.arrays import hadamard
+from rankline.functions.hashing import seeded_hash, uniform_below
 from rankline.operators.aggregates import id_space, interaction_matrix, item_popularity
 from rankline.operators.embeddings import formula_vectors
+from rankline.operators.sampling import distinct_ranks, seen_counts, unseen_by_rank
 from rankline.plans.outputs import output_dir, write_table
+from rankline.session import materialize
 from rankline.sources.readers import read_table, split_interactions
 
 
@@ -56,3 +59,92 @@ def pair_hadamard(spark: SparkSession, base: str, width: int = 8) -> DataFrame:
     items = formula_vectors(pairs.select("item").distinct(), "item", width, "cos")
     joined = pairs.join(users, "user").join(items, "item")
     return joined.select("user", "item", hadamard(F.col("user_vec"), F.col("item_vec")).alias("prod"))
+
+
+def _occurrences(ratings: DataFrame) -> DataFrame:
+    """Rating rows with ``_occ``, the copy number among identical rows.
+
+    Identical rows are counted by a grouped aggregate (map-side combined) and
+    expanded again, so every copy of a repeated row gets its own draws.
+    """
+    counted = ratings.groupBy("user", "item", "rating", "ts").agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select("user", "item", "rating", "ts",
+                          F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_occ"))
+
+
+def _row_key(*cols: str):
+    """A string key of row content with NULLs spelled out, for seeded draws."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
+
+
+def train_samples(spark: SparkSession, base: str, k: int = 4, seed: int = 42, epoch: int = 0) -> DataFrame:
+    """One epoch of implicit-feedback training rows: every positive plus ``k`` unseen negatives each.
+
+    Items range over 0..max(item). Each negative is drawn uniformly, with
+    replacement, from the items the user never rated, through the
+    complement-rank mapping (no retries, no user x item cross join). Draws are
+    seeded by (seed, epoch, row content, copy number, draw number).
+    """
+    ratings = known_pairs(read_table(spark, base, "ratings"))
+    n_items = ratings.agg(F.max("item")).first()[0] + 1
+    seen = ratings.select("user", "item").distinct()
+    positives = _occurrences(ratings)
+    counts = seen_counts(seen, "user")
+    pos_rows = positives.select("user", "item", F.lit(1).alias("label"))
+    draws = (
+        positives.join(counts, "user")
+        .filter(F.lit(n_items) - F.col("_m") > 0)
+        .select("user", "_m", _row_key("user", "item", "rating", "ts", "_occ").alias("_key"),
+                F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j"))
+    )
+    h = seeded_hash(seed, f"ncf-neg-{epoch}", F.col("_key"), F.col("_j"))
+    draws = draws.withColumn("_r", uniform_below(h, F.lit(n_items) - F.col("_m")))
+    negs = unseen_by_rank(draws, seen, "user", "item", "_r", "_neg")
+    neg_rows = negs.select("user", F.col("_neg").alias("item"), F.lit(0).alias("label"))
+    return pos_rows.unionByName(neg_rows).select("user", "item", F.col("label").cast("int"))
+
+
+TEST_LIST_NEGATIVES = 99
+
+
+def holdout_candidates(spark: SparkSession, base: str, out: str | None = None, seed: int = 42,
+                       n_neg: int = TEST_LIST_NEGATIVES) -> DataFrame:
+    """Leave-one-out test lists: each user's latest distinct item plus up to 99 never-rated items.
+
+    Pairs are reduced to their earliest non-null ts; the held-out item has the
+    latest ts (NULL earliest, ties by larger item). Negatives are distinct
+    uniform draws without replacement from 0..max(item) minus all of the
+    user's items. Writes the remaining training pairs and the lists as
+    candidate text lines; returns one row per list item.
+    """
+    ratings = known_pairs(read_table(spark, base, "ratings"))
+    n_items = ratings.agg(F.max("item")).first()[0] + 1
+    pairs = ratings.groupBy("user", "item").agg(F.min("ts").alias("ts"))
+    latest = F.max(F.struct(F.col("ts").isNotNull().alias("_has"), F.col("ts"), F.col("item")))
+    per_user = pairs.groupBy("user").agg(latest.alias("_last"), F.count(F.lit(1)).alias("_m"))
+    held = materialize(
+        per_user.filter(F.col("_m") >= 2).select("user", F.col("_last.item").alias("item"), "_m")
+    )
+    seen = pairs.select("user", "item")
+    ranks = held.select(
+        "user", "_m",
+        F.posexplode(distinct_ranks(F.lit(n_items) - F.col("_m"), n_neg,
+                                    seeded_hash(seed, "holdout", F.col("user")))).alias("_p", "_r"),
+    )
+    negs = unseen_by_rank(ranks, seen, "user", "item", "_r", "_neg")
+    lists = held.select("user", "item", F.lit(0).alias("pos")).unionByName(
+        negs.select("user", F.col("_neg").alias("item"), (F.col("_p") + 1).alias("pos"))
+    ).select("user", "item", F.col("pos").cast("int"), (F.col("pos") == 0).cast("int").alias("label"))
+    lists = materialize(lists)
+    folder = output_dir(spark, out, "holdout")
+    train = pairs.join(held.select("user", "item"), ["user", "item"], "left_anti")
+    write_table(train.select("user", "item", "ts"), f"{folder}/train_pairs")
+    line_items = F.array_sort(F.collect_list(F.struct("pos", "item")))
+    text = lists.groupBy("user").agg(line_items.alias("_items")).select(
+        F.concat(
+            F.lit("("), F.col("user").cast("string"), F.lit(","), F.col("_items")[0]["item"].cast("string"), F.lit(")"),
+            F.concat_ws("", F.transform(F.slice("_items", 2, n_neg), lambda s: F.concat(F.lit("\t"), s["item"].cast("string")))),
+        ).alias("value")
+    )
+    text.write.mode("overwrite").text(f"{folder}/candidates")
+    return lists

@@ -64,3 +64,16 @@ def scratch_table(spark: SparkSession, name: str) -> str:
 def small_enough_to_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows; counts at most ``limit + 1``."""
     return df.limit(limit + 1).count() <= limit
+
+
+def join_side(df: DataFrame, side: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``df`` to a side table, broadcasting the side only when its row count is within ``limit``.
+
+    Above the limit the join is left to a shuffle join, where adaptive
+    execution splits skewed key partitions.
+    """
+    if small_enough_to_broadcast(side, limit):
+        from pyspark.sql import functions as F
+
+        side = F.broadcast(side)
+    return df.join(side, on, how)
