@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankline.session import materialize
+from rankline.session import materialize, ship_package
 
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the record number within the partition below it.
@@ -91,6 +91,7 @@ def with_running_sums(
     """
     n_parts = _partitions(df, num_partitions)
     keys = _columns(order)
+    ship_package(df.sparkSession)
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)

@@ -94,10 +94,10 @@ def train_samples(spark: SparkSession, base: str, k: int = 4, seed: int = 42, ep
     draws = (
         positives.join(counts, "user")
         .filter(F.lit(n_items) - F.col("_m") > 0)
-        .select("user", "_m", _row_key("user", "item", "rating", "ts", "_occ").alias("_key"),
+        .select("user", "_m", _row_key("user", "item", "rating", "ts", "_occ").alias("_rowkey"),
                 F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j"))
     )
-    h = seeded_hash(seed, f"ncf-neg-{epoch}", F.col("_key"), F.col("_j"))
+    h = seeded_hash(seed, f"ncf-neg-{epoch}", F.col("_rowkey"), F.col("_j"))
     draws = draws.withColumn("_r", uniform_below(h, F.lit(n_items) - F.col("_m")))
     negs = unseen_by_rank(draws, seen, "user", "item", "_r", "_neg")
     neg_rows = negs.select("user", F.col("_neg").alias("item"), F.lit(0).alias("label"))

@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """Text of ``rankline/plans/<name>.sql``."""
-    return resources.files("rankline.plans").joinpath(f"{name}.sql").read_text()
+def reference_sql(name: str, package: str = "rankline.plans") -> str:
+    """Text of ``<name>.sql`` in ``package`` (the jobs' folder by default)."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text()

@@ -77,3 +77,59 @@ def join_side(df: DataFrame, side: DataFrame, on, how: str = "inner", limit: int
 
         side = F.broadcast(side)
     return df.join(side, on, how)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``rankline`` package importable by Python workers that run its task code.
+
+    A cluster normally installs the package on every executor (or passes it
+    with ``--py-files``); then nothing is done. Otherwise a zip of the
+    package is added to the session with ``addPyFile`` once per application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+
+    def probe(_):
+        import importlib
+
+        try:
+            importlib.import_module("rankline")
+            return [True]
+        except ImportError:
+            return [False]
+
+    if all(sc.parallelize([0], 1).mapPartitions(probe).collect()):
+        _SHIPPED.add(app)
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rankline-pyfiles-")
+    path = os.path.join(folder, "rankline.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts lineage like a checkpoint, and the re-read frame has fresh column
+    identities, which iterative jobs that join a table to its own previous
+    version rely on.
+    """
+    path = scratch_table(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankline.plans import behaviour, movies, reviews
 from rankline.plans.sql import reference_sql
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of_spark
 
 REVIEW_COLS = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary",
                "unixReviewTime", "reviewTime", "arrived_at"]
@@ -50,7 +50,7 @@ def test_sample_reviewers_exact_count(spark, base):
     a = reviews.sample_reviewers(spark, base, n=n, seed=7)
     b = reviews.sample_reviewers(spark, base, n=n, seed=7)
     assert a.select("reviewerID").distinct().count() == n
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert rows_of_spark(a) == rows_of_spark(b)
     chosen = a.select("reviewerID").distinct()
     full = spark.read.parquet(f"{base}/reviews.parquet").join(chosen, "reviewerID", "left_semi")
     assert full.count() == a.count()
