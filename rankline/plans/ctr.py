@@ -163,8 +163,8 @@ def feature_spec(spark: SparkSession, base: str, dim: int = 10) -> DataFrame:
     )
 
 
-# HyperLogLog++ relative standard deviation used for cardinality estimates.
-CARDINALITY_RSD = 0.01
+# HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
 # Estimates at or below this are replaced by exact counts.
 EXACT_CARDINALITY_BELOW = 200
 
@@ -172,12 +172,13 @@ EXACT_CARDINALITY_BELOW = 200
 def cardinality_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct values per categorical field over both logs (NULL as '-1').
 
-    One pass of HyperLogLog++ sketches (1% standard error) sizes every field;
-    fields whose estimate is small are then counted exactly, reading only
-    those columns, so small vocabularies are never misjudged.
+    One pass builds a HyperLogLog sketch per field (mergeable, so sketches of
+    daily partitions can be kept and unioned later); fields whose estimate is
+    small are then counted exactly, reading only those columns, so small
+    vocabularies are never misjudged.
     """
     filled = fill_missing(stacked_clicks(spark, base).select(*SPARSE), [], SPARSE)
-    est = filled.agg(*[F.approx_count_distinct(c, CARDINALITY_RSD).alias(c) for c in SPARSE]).first()
+    est = filled.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).alias(c) for c in SPARSE]).first()
     small = [c for c in SPARSE if est[c] <= EXACT_CARDINALITY_BELOW]
     exact = {}
     if small:
