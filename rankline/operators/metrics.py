@@ -138,30 +138,30 @@ def binned_auc(
     return auc_from_counts(counts, [group], "_key")
 
 
-def heldout_rank(items: DataFrame, list_key: Sequence[str], score: str, item: str = "item") -> DataFrame:
+def heldout_rank(items: DataFrame, list_key: Sequence[str], score: str, item: str = "item",
+                 n_out: str | None = None) -> DataFrame:
     """Rank (from 1) of the held-out item (``pos == 0``) of each list.
 
-    Items are ordered by score descending, then item ascending; the rank is
-    one plus the number of the list's items ordered before the held-out one,
-    found with one join instead of sorting each list.
+    Items are ordered by score descending, then item ascending. Each list's
+    (score, item) pairs are gathered in one grouped shuffle; a list is one
+    candidate line, so its size is bounded by the line, and the rank is one
+    plus the number of entries ordered before the held-out one. ``n_out``
+    names an optional column with the list's size.
     """
-    held = items.filter(F.col("pos") == 0).select(
-        *list_key, F.col(item).alias("_h_item"), F.col(score).alias("_h_score")
+    entries = F.collect_list(F.struct(F.col(score).alias("s"), F.col(item).alias("i"), F.col("pos").alias("p")))
+    grouped = items.groupBy(*list_key).agg(entries.alias("_e"))
+    held = F.element_at(F.filter("_e", lambda e: e["p"] == 0), 1)
+    with_held = grouped.select(*list_key, "_e", held.alias("_h")).filter(F.col("_h").isNotNull())
+    before = F.filter(
+        "_e",
+        lambda e: (e["s"] > F.col("_h")["s"]) | ((e["s"] == F.col("_h")["s"]) & (e["i"] < F.col("_h")["i"])),
     )
-    others = items.filter(F.col("pos") != 0)
-    before = (F.col(score) > F.col("_h_score")) | (
-        (F.col(score) == F.col("_h_score")) & (F.col(item) < F.col("_h_item"))
-    )
-    ahead = (
-        others.join(held, list(list_key))
-        .groupBy(*list_key)
-        .agg(F.sum(before.cast("int")).alias("_ahead"))
-    )
-    return held.join(ahead, list(list_key), "left").select(
+    return with_held.select(
         *list_key,
-        F.col("_h_item").alias(item),
-        F.col("_h_score").alias(score),
-        (F.coalesce(F.col("_ahead"), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.col("_h")["i"].alias(item),
+        F.col("_h")["s"].alias(score),
+        (F.size(before) + 1).cast("int").alias("rank"),
+        *([F.size("_e").cast("int").alias(n_out)] if n_out else []),
     )
 
 

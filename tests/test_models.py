@@ -207,3 +207,62 @@ def test_ncf_fit_beats_random_ranking(spark, data_root, tmp_out):
     hist = ncf_models.fit_ncf(spark, os.path.join(data_root, "sf0.01"), "gmf", tmp_out, epochs=3).collect()
     assert all(math.isfinite(r.loss) for r in hist)
     assert max(r.hr for r in hist) > 0.10
+
+
+def _sequence_batch():
+    hist = np.array([[1, 2, 3, 0], [4, 0, 0, 0], [0, 0, 0, 0], [5, 5, 1, 2]])
+    return {"hist": hist, "mask": hist != 0, "target": np.array([2, 3, 4, 6])}, np.array([1.0, 0.0, 1.0, 0.0])
+
+
+def _sequence_gradient_error(model):
+    rng = np.random.default_rng(0)
+    p, s = model.init(rng)
+    for k in p:
+        p[k] = p[k] + rng.normal(0, 0.2, p[k].shape)
+    for k in ("emb", "hist_emb", "target_emb"):
+        if k in p:
+            p[k][0] = 0.0
+    batch, y = _sequence_batch()
+    _, dz = bce_with_logits(model.forward(p, s, batch, None, train=True), y)
+    grads = _dense_grads(model.backward(p, dz), p)
+    worst = 0.0
+    for k in p:
+        flat = p[k].reshape(-1)
+        g = grads.get(k, np.zeros_like(p[k])).reshape(-1)
+        width = p[k].shape[1] if k.endswith("emb") else 0
+        for t in rng.choice(len(flat), size=min(8, len(flat)), replace=False):
+            if width and t < width:
+                continue
+            old = flat[t]
+            flat[t] = old + 1e-6
+            lp, _ = bce_with_logits(model.forward(p, dict(s), batch, None, train=True), y)
+            flat[t] = old - 1e-6
+            lm, _ = bce_with_logits(model.forward(p, dict(s), batch, None, train=True), y)
+            flat[t] = old
+            num = (lp - lm) / 2e-6
+            if abs(num) + abs(g[t]) > 1e-8:
+                worst = max(worst, abs(num - g[t]) / (abs(num) + abs(g[t])))
+    return worst
+
+
+def test_din_gradients():
+    from rankline.models.din import DINModel
+
+    assert _sequence_gradient_error(DINModel(6, dim=4, dropout=0.0)) < 1e-3
+
+
+def test_dien_gradients():
+    from rankline.models.dien import DIENModel
+
+    assert _sequence_gradient_error(DIENModel(6, dim=3)) < 1e-3
+
+
+def test_sequence_fits_give_finite_histories(spark, data_root, tmp_out):
+    from rankline.plans import behaviour, movies
+
+    base = os.path.join(data_root, "sf0.01")
+    din = behaviour.din_fit(spark, base, f"{tmp_out}/din", epochs=1).collect()
+    dien = movies.dien_fit(spark, base, f"{tmp_out}/dien", epochs=1).collect()
+    for row in din + dien:
+        assert all(math.isfinite(row[c]) for c in ("loss", "auc", "val_loss", "val_auc"))
+    assert spark.read.parquet(f"{tmp_out}/din/test_scores").count() > 0
