@@ -170,3 +170,19 @@ def fit_click_encoding(df: DataFrame, dense: Sequence[str], sparse: Sequence[str
 
 
 EMPTY_SCHEMA = T.StructType([])
+
+
+def select_features(df: DataFrame, dense: Sequence[str] | str, sparse: Sequence[str] | str,
+                    label: str | None = None, key: str | None = None) -> DataFrame:
+    """Pick the key, numeric, categorical and label columns, by list or by name prefix.
+
+    A prefix such as ``"I"`` matches ``I1``, ``I2``... but never the key column,
+    which may share the letter (``Id``).
+    """
+    def pick(spec):
+        if isinstance(spec, str):
+            return [c for c in df.columns if c.startswith(spec) and c[len(spec):].isdigit() and c != key]
+        return list(spec)
+
+    cols = ([key] if key else []) + pick(dense) + pick(sparse) + ([label] if label else [])
+    return df.select(*cols)

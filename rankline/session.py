@@ -23,7 +23,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the cluster, if any.
 
     ``SparkContext.setCheckpointDir`` wins; otherwise ``spark.checkpoint.dir``
-    from the session configuration is applied and returned.
+    from the session configuration is applied and returned. A local-mode
+    session without either (a single machine, as in tests) gets a fresh
+    folder of its own; a cluster session without one gets None.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +37,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rankline-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -7,12 +7,16 @@ input is set aside rather than silently dropped.
 
 from __future__ import annotations
 
+import ast
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankline.functions.arrays import parse_id_list
-from rankline.session import table_path
+from rankline.session import ship_package, table_path
 from rankline.sources import schemas
 
 
@@ -128,21 +132,46 @@ def split_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
+def _literal_to_json(lines: pd.Series) -> pd.Series:
+    """Python-literal records (single quotes, True, None) re-encoded as JSON; others become NULL.
+
+    The text is parsed as a literal, never evaluated as code.
+    """
+    out = []
+    for line in lines:
+        try:
+            value = ast.literal_eval(line) if line is not None else None
+        except (ValueError, SyntaxError, MemoryError, RecursionError):
+            value = None
+        out.append(json.dumps(value) if isinstance(value, dict) else None)
+    return pd.Series(out, dtype=object)
+
+
 def read_records(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None) -> DataFrame:
-    """One JSON record per line with an explicit schema; unparsable lines keep ``_corrupt_record``.
+    """One record per line with an explicit schema; lines that parse neither way keep ``_corrupt_record``.
 
-    ``limit`` stops after that many records, as review dumps are often cut.
-    Input is parsed as data and never evaluated.
+    Lines are read as JSON first; lines JSON cannot read (Python literals
+    with ``True`` or ``None``) are parsed as literals on the executors and
+    read with the same schema. ``limit`` stops after that many records, as
+    review dumps are often cut. Input is parsed as data and never evaluated.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    df = (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("allowSingleQuotes", "true")
-        .json(path)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "true"}
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select(F.from_json("value", with_corrupt, options).alias("_r"), "value")
+    ship_package(spark)
+    good = parsed.filter(F.col("_r._corrupt_record").isNull()).select(
+        *[F.col("_r")[f.name].alias(f.name) for f in schema.fields], F.lit(None).cast("string").alias("_corrupt_record")
+    )
+    bad = parsed.filter(F.col("_r._corrupt_record").isNotNull()).select("value")
+    as_json = F.pandas_udf(_literal_to_json, "string")(F.col("value"))
+    reparsed = bad.select(F.from_json(as_json, schema).alias("_r"), "value")
+    fixed = reparsed.select(
+        *[F.col("_r")[f.name].alias(f.name) for f in schema.fields],
+        F.when(F.col("_r").isNull(), F.col("value")).alias("_corrupt_record"),
     )
-    return df.limit(limit) if limit is not None else df
+    out = good.unionByName(fixed)
+    return out.limit(limit) if limit is not None else out
 
 
 # ------------------------------------------------------------ movie samples
