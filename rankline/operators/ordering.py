@@ -152,3 +152,25 @@ def dense_ids(
     return numbered.join(firsts, group).select(
         *cols, (F.col("_pos") - F.col("_first") + start).alias(out)
     )
+
+
+def kth_row(df: DataFrame, order: Sequence[str], k: int) -> dict | None:
+    """The row at 0-based position ``k`` in ``order`` (order columns only), or None past the end.
+
+    Only the order columns are ranked, so the full rows are never sorted or
+    stored; callers compare against the returned values to select the first
+    ``k + 1`` rows with a plain filter.
+    """
+    narrow = df.select(*order)
+    ranked = with_global_position(narrow, list(order), "_pos", split_ties=False)
+    row = ranked.filter(F.col("_pos") == k).select(*order).first()
+    return row.asDict() if row else None
+
+
+def before_or_at(cut: dict, order: Sequence[str]) -> Column:
+    """True for rows ordered at or before the ``cut`` row (lexicographic over ``order``)."""
+    cond = F.lit(True)
+    for col in reversed(order):
+        value = F.lit(cut[col])
+        cond = (F.col(col) < value) | ((F.col(col) == value) & cond)
+    return cond

@@ -31,7 +31,7 @@ from rankline.operators.features import (
     vocabulary_sizes,
 )
 from rankline.operators.metrics import binned_auc, grouped_auc, log_loss, roc_auc
-from rankline.operators.ordering import with_global_position
+from rankline.operators.ordering import before_or_at, kth_row, with_global_position
 from rankline.plans.outputs import output_dir, write_table
 from rankline.session import materialize
 from rankline.sources.readers import read_table
@@ -81,40 +81,43 @@ def prepared_clicks(
     """Encoded rows of both logs with a ``split`` column, and the encoding fitted over both.
 
     Exactly ``ceil(fraction * n)`` of the n labelled rows are validation: the
-    rows with the smallest seeded draws. The draw depends only on Id and seed,
-    and the ranking is a range-partitioned global position, never a
-    single-task window.
+    rows with the smallest seeded draws (Id breaks ties). Only the narrow
+    (draw, Id) pairs are ranked, by range partitioning, to find the cut-off;
+    the full rows are then split by a plain comparison, with no join.
     """
     stacked = stacked_clicks(spark, base)
     encoding = fit_encoding(stacked)
     encoded = encode(stacked, encoding)
-    n_train = clicks(spark, base).count()
-    n_val = math.ceil(fraction * n_train)
-    # test rows sort after every labelled row
-    keyed = encoded.withColumns({"_is_test": F.col("source") == "test", "_draw": split_order(seed)})
-    ranked = with_global_position(keyed, ["_is_test", "_draw", "Id"], "_pos", split_ties=False)
+    train = clicks(spark, base)
+    n_val = math.ceil(fraction * train.count())
+    order = ["_draw", "Id"]
+    cut = kth_row(train.select("Id", split_order(seed).alias("_draw")), order, n_val - 1) if n_val > 0 else None
+    is_val = before_or_at(cut, order) if cut else F.lit(False)
     split = (
         F.when(F.col("source") == "test", F.lit("test"))
-        .when(F.col("_pos") < n_val, F.lit("validation"))
+        .when(is_val, F.lit("validation"))
         .otherwise(F.lit("train"))
     )
-    out = ranked.select("Id", split.alias("split"), "Label", *DENSE, *SPARSE)
+    out = encoded.withColumn("_draw", split_order(seed)).select("Id", split.alias("split"), "Label", *DENSE, *SPARSE)
     return out, encoding
 
 
+PREPARED_CSV = "Id bigint, Label int, " + ", ".join([f"{c} double" for c in DENSE] + [f"{c} bigint" for c in SPARSE])
+
+
 def prepare_splits(spark: SparkSession, base: str, out: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
     """Clean, encode and scale both logs together and write train, validation and test tables.
 
-    Writes CSV with a header (one folder per split, no index column) and keeps
-    the fitted vocabularies and bounds as Parquet beside them. Returns the
-    prepared rows: Id, split, Label, I1..I13 scaled, C1..C26 as ids.
+    Writes CSV with a header in one pass (one folder per split, no index
+    column) and keeps the fitted vocabularies and bounds as Parquet beside
+    them. Returns the written rows: Id, split, Label, I1..I13 scaled, C1..C26 as ids.
     """
     prepared, encoding = prepared_clicks(spark, base, seed)
-    prepared = materialize(prepared)
     folder = output_dir(spark, out, "ctr-prepared")
-    prepared.write.mode("overwrite").partitionBy("split").option("header", "true").csv(f"{folder}/splits")
+    prepared.write.partitionBy("split").option("header", "true").csv(f"{folder}/splits")
     encoding.save(f"{folder}/encoding")
-    return prepared
+    written = spark.read.schema(PREPARED_CSV).option("header", "true").csv(f"{folder}/splits")
+    return written.select("Id", "split", "Label", *DENSE, *SPARSE)
 
 
 def assemble_features(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
