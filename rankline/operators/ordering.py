@@ -174,3 +174,23 @@ def before_or_at(cut: dict, order: Sequence[str]) -> Column:
         value = F.lit(cut[col])
         cond = (F.col(col) < value) | ((F.col(col) == value) & cond)
     return cond
+
+
+def number_within_groups(df: DataFrame, group: str, order: Sequence[str], t: str = "t", m: str = "m") -> DataFrame:
+    """Add ``t``, each row's 1-based position within its group in ``order``, and ``m``, the group's size.
+
+    Rows are numbered by one global range-partitioned ranking, so a group
+    holding a large share of all rows is spread over many tasks instead of
+    one window partition; each group's first position and size come from a
+    small per-group aggregate joined back (broadcast when its size allows,
+    otherwise a shuffle join whose skewed keys adaptive execution splits).
+    Rows tied on every order key are numbered in an unspecified order.
+    """
+    from rankline.session import join_side
+
+    ranked = with_global_position(df, [group, *order], "_gpos")
+    starts = ranked.groupBy(group).agg(F.min("_gpos").alias("_gstart"), F.count(F.lit(1)).alias(m))
+    joined = join_side(ranked, starts, group)
+    return joined.withColumn(t, (F.col("_gpos") - F.col("_gstart") + 1).cast("int")).withColumn(
+        m, F.col(m).cast("int")
+    ).drop("_gpos", "_gstart")

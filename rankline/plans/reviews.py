@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankline.functions.hashing import seeded_hash, unit_interval
 from rankline.operators.aggregates import user_sequences
 from rankline.operators.features import leaf_category
-from rankline.operators.ordering import dense_ids, with_global_position
+from rankline.operators.ordering import dense_ids, number_within_groups, with_global_position
 from rankline.plans.outputs import output_dir, write_table
 from rankline.session import join_side, materialize
 from rankline.sources.readers import read_table, split_reviews, valid_reviews
@@ -166,20 +166,6 @@ def reviewer_sequences(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def positions(df: DataFrame, user: str, item: str, window: Window) -> DataFrame:
-    """Adds ``t`` (1-based position in the user's sequence), ``m`` (sequence length) and ``hist``.
-
-    ``hist`` is the latest ``MAX_HISTORY`` items before position t, oldest first.
-    """
-    count_w = Window.partitionBy(user)
-    return df.select(
-        "*",
-        F.row_number().over(window).cast("int").alias("t"),
-        F.count(F.lit(1)).over(count_w).cast("int").alias("m"),
-        F.collect_list(item).over(window.rowsBetween(-MAX_HISTORY, -1)).alias("hist"),
-    )
-
-
 def history_prefixes(spark: SparkSession, base: str, max_len: int = MAX_HISTORY) -> DataFrame:
     """For every valid review but a reviewer's first: the latest ``max_len`` earlier products and the target."""
     valid = valid_reviews(reviews(spark, base)).select("reviewerID", *SEQUENCE_ORDER)
@@ -198,15 +184,13 @@ def split_of(t: Column, m: Column) -> Column:
 
 
 def leave_last_out(spark: SparkSession, base: str) -> DataFrame:
-    """Positions 2..m of every reviewer's sequence labelled train, validation (t = m - 1) or test (t = m)."""
+    """Positions 2..m of every reviewer's sequence labelled train, validation (t = m - 1) or test (t = m).
+
+    Positions come from a global range-partitioned numbering, so a reviewer
+    with a very large share of the log is split over many tasks.
+    """
     valid = valid_reviews(reviews(spark, base)).select("reviewerID", *SEQUENCE_ORDER)
-    w = sequence_window()
-    numbered = valid.select(
-        "reviewerID",
-        "asin",
-        F.row_number().over(w).cast("int").alias("t"),
-        F.count(F.lit(1)).over(Window.partitionBy("reviewerID")).cast("int").alias("m"),
-    )
+    numbered = number_within_groups(valid, "reviewerID", SEQUENCE_ORDER)
     return numbered.filter(F.col("t") >= 2).select(
         "reviewerID", "t", "m", "asin", split_of(F.col("t"), F.col("m")).alias("split")
     )
