@@ -13,13 +13,14 @@ global numbering uses range partitioning, never a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankline.functions.hashing import seeded_hash, unit_interval
 from rankline.operators.aggregates import user_sequences
 from rankline.operators.features import leaf_category
 from rankline.operators.ordering import dense_ids, number_within_groups, with_global_position
+from rankline.operators.sequences import recent_history
 from rankline.plans.outputs import output_dir, write_table
 from rankline.session import join_side, materialize
 from rankline.sources.readers import read_table, split_reviews, valid_reviews
@@ -38,10 +39,6 @@ def product_meta(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "product_meta")
 
 
-def sequence_window(user: str = "reviewerID") -> Window:
-    return Window.partitionBy(user).orderBy(*[F.col(c) for c in SEQUENCE_ORDER])
-
-
 # --------------------------------------------------------------------- staging
 
 def ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -169,13 +166,8 @@ def reviewer_sequences(spark: SparkSession, base: str) -> DataFrame:
 def history_prefixes(spark: SparkSession, base: str, max_len: int = MAX_HISTORY) -> DataFrame:
     """For every valid review but a reviewer's first: the latest ``max_len`` earlier products and the target."""
     valid = valid_reviews(reviews(spark, base)).select("reviewerID", *SEQUENCE_ORDER)
-    w = sequence_window()
-    hist = F.collect_list("asin").over(w.rowsBetween(-max_len, -1))
-    return (
-        valid.select("reviewerID", "asin", F.row_number().over(w).cast("int").alias("t"), hist.alias("hist"))
-        .filter(F.col("t") >= 2)
-        .select("reviewerID", "t", "hist", F.col("asin").alias("target"))
-    )
+    rows = recent_history(valid, "reviewerID", SEQUENCE_ORDER, "asin", max_len)
+    return rows.filter(F.col("t") >= 2).select("reviewerID", "t", "hist", F.col("asin").alias("target"))
 
 
 def split_of(t: Column, m: Column) -> Column:

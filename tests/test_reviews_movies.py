@@ -98,3 +98,21 @@ def test_negative_histories_laws(spark, base):
         assert set(negs) <= universe and not (set(negs) & hist)
     again = movies.negative_histories(spark, base, n=50).select("neg_hist_movies_id").collect()
     assert sorted(r[0] for r in again) == sorted(r.neg_hist_movies_id for r in rows)
+
+
+def test_chunked_history_equals_plain_window(spark, base):
+    from pyspark.sql import Window
+
+    from rankline.operators.sequences import recent_history
+
+    valid = spark.read.parquet(f"{base}/reviews.parquet").filter(
+        "reviewerID IS NOT NULL AND asin IS NOT NULL AND unixReviewTime IS NOT NULL AND overall BETWEEN 1 AND 5"
+    ).select("reviewerID", "unixReviewTime", "asin", "arrived_at")
+    order = ["unixReviewTime", "asin", "arrived_at"]
+    chunked = recent_history(valid, "reviewerID", order, "asin", max_len=3, chunk=5)
+    w = Window.partitionBy("reviewerID").orderBy(*order)
+    plain = valid.select(
+        "reviewerID", F.row_number().over(w).alias("t"),
+        F.collect_list("asin").over(w.rowsBetween(-3, -1)).alias("hist"),
+    )
+    assert rows_of_spark(chunked.select("reviewerID", "t", "hist")) == rows_of_spark(plain)
