@@ -50,8 +50,8 @@ def _worst_gradient_error(model, batch, y, seed=0):
             lm, _ = bce_with_logits(model.forward(p, dict(s), batch, None, train=True), y)
             flat[t] = old
             num = (lp - lm) / 2e-6
-            if abs(num) + abs(g[t]) > 1e-7:
-                worst = max(worst, abs(num - g[t]) / (abs(num) + abs(g[t])))
+            # central differences carry about 1e-10 of rounding noise, so tiny gradients get an absolute floor
+            worst = max(worst, abs(num - g[t]) / (abs(num) + abs(g[t]) + 1e-6))
     return worst
 
 
@@ -240,8 +240,7 @@ def _sequence_gradient_error(model):
             lm, _ = bce_with_logits(model.forward(p, dict(s), batch, None, train=True), y)
             flat[t] = old
             num = (lp - lm) / 2e-6
-            if abs(num) + abs(g[t]) > 1e-8:
-                worst = max(worst, abs(num - g[t]) / (abs(num) + abs(g[t])))
+            worst = max(worst, abs(num - g[t]) / (abs(num) + abs(g[t]) + 1e-6))
     return worst
 
 
