@@ -150,8 +150,8 @@ class ClickEncoding:
     bounds: DataFrame
 
     def save(self, path: str) -> None:
-        self.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.bounds.write.mode("overwrite").parquet(f"{path}/bounds")
+        self.vocab.write.parquet(f"{path}/vocabulary")
+        self.bounds.write.parquet(f"{path}/bounds")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ClickEncoding":

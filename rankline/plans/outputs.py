@@ -13,8 +13,8 @@ def output_dir(spark: SparkSession, out: str | None, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> str:
-    """Write ``df`` as one table folder (overwriting a previous run of the same job)."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as one new table folder; an existing folder is an error, never replaced."""
+    writer = df.write
     if fmt == "csv":
         writer.option("header", str(header).lower()).csv(path)
     else:

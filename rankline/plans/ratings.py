@@ -146,5 +146,5 @@ def holdout_candidates(spark: SparkSession, base: str, out: str | None = None, s
             F.concat_ws("", F.transform(F.slice("_items", 2, n_neg), lambda s: F.concat(F.lit("\t"), s["item"].cast("string")))),
         ).alias("value")
     )
-    text.write.mode("overwrite").text(f"{folder}/candidates")
+    text.write.text(f"{folder}/candidates")
     return lists

@@ -6,6 +6,6 @@ WITH v AS (
     SELECT *, row_number() OVER (PARTITION BY reviewerID, asin, unixReviewTime ORDER BY arrived_at, reviewText, overall) AS rn
     FROM v
 )
-SELECT asin, CAST(to_timestamp(unixReviewTime) AS DATE) AS day, count(*) AS n_reviews,
+SELECT asin, DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS day, count(*) AS n_reviews,
        count(DISTINCT reviewerID) AS n_reviewers, avg(overall) AS avg_overall
-FROM b WHERE rn = 1 GROUP BY asin, CAST(to_timestamp(unixReviewTime) AS DATE)
+FROM b WHERE rn = 1 GROUP BY asin, DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)

@@ -46,7 +46,6 @@ def test_matches_reference_sql(spark, base, name, job, cols):
 
 def test_cardinality_estimate_within_bounds(spark, base):
     got = {r.field: r.approx_distinct for r in ctr.cardinality_approx(spark, base).collect()}
-    exact = {r[0]: r[1] for r in duck(base).execute(reference_sql("feature_spec")).fetchall() if r[1] == "sparse"}
     exact = {r[0]: r[2] for r in duck(base).execute(reference_sql("feature_spec")).fetchall() if r[1] == "sparse"}
     assert set(got) == set(SPARSE)
     for field, n in exact.items():
@@ -73,7 +72,7 @@ def test_split_approx_fraction(spark, base):
 
 def test_shuffle_batches_laws(spark, base):
     a = ctr.shuffle_batches(spark, base, epoch=0)
-    b = ctr.shuffle_batches(spark, base.replace("x", "x"), epoch=1)
+    b = ctr.shuffle_batches(spark, base, epoch=1)
     n = spark.read.parquet(f"{base}/ctr_train.parquet").count()
     sizes = [r["count"] for r in a.groupBy("shard").count().collect()]
     assert sum(sizes) == n and max(sizes) - min(sizes) <= 1
