@@ -158,14 +158,18 @@ class Adam:
                 uniq, inv = np.unique(ids, return_inverse=True)
                 gsum = np.zeros((len(uniq), rows.shape[1]))
                 np.add.at(gsum, inv, rows)
-                m, v = opt.setdefault(f"{name}.m", np.zeros_like(params[name])), opt.setdefault(
-                    f"{name}.v", np.zeros_like(params[name]))
+                if f"{name}.m" not in opt:
+                    opt[f"{name}.m"] = np.zeros_like(params[name])
+                    opt[f"{name}.v"] = np.zeros_like(params[name])
+                m, v = opt[f"{name}.m"], opt[f"{name}.v"]
                 m[uniq] = self.b1 * m[uniq] + (1 - self.b1) * gsum
                 v[uniq] = self.b2 * v[uniq] + (1 - self.b2) * gsum * gsum
                 params[name][uniq] -= self.lr * (m[uniq] / c1) / (np.sqrt(v[uniq] / c2) + self.eps)
             else:
-                m = opt.setdefault(f"{key}.m", np.zeros_like(params[key]))
-                v = opt.setdefault(f"{key}.v", np.zeros_like(params[key]))
+                if f"{key}.m" not in opt:
+                    opt[f"{key}.m"] = np.zeros_like(params[key])
+                    opt[f"{key}.v"] = np.zeros_like(params[key])
+                m, v = opt[f"{key}.m"], opt[f"{key}.v"]
                 m *= self.b1
                 m += (1 - self.b1) * g
                 v *= self.b2

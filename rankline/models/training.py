@@ -142,12 +142,13 @@ def train_round(df: DataFrame, key: Sequence[str], model, fit: FitState, batch_f
                     loss_sum = 0.0
                     pending = None
                     rng = np.random.default_rng([seed, epoch, this_shard])
-                pending = part if pending is None else pd.concat([pending, part], ignore_index=True)
-                while len(pending) >= bsz:
-                    chunk, pending = pending.iloc[:bsz], pending.iloc[bsz:].reset_index(drop=True)
-                    loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt, chunk,
-                                                    batch_fn, label, rng, touched,
+                combined = part if pending is None else pd.concat([pending, part], ignore_index=True)
+                full = len(combined) - len(combined) % bsz
+                for at in range(0, full, bsz):
+                    loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt,
+                                                    combined.iloc[at:at + bsz], batch_fn, label, rng, touched,
                                                     loss_sum, n_rows, steps)
+                pending = combined.iloc[full:].reset_index(drop=True) if full < len(combined) else None
         if this_shard is not None:
             if pending is not None and len(pending):
                 loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt, pending,

@@ -9,7 +9,7 @@ from rankline.functions.arrays import hadamard
 from rankline.functions.hashing import seeded_hash, uniform_below
 from rankline.operators.aggregates import id_space, interaction_matrix, item_popularity
 from rankline.operators.embeddings import formula_vectors
-from rankline.operators.sampling import distinct_ranks, seen_counts, unseen_by_rank
+from rankline.operators.sampling import seen_counts, unseen_by_rank, with_distinct_ranks
 from rankline.plans.outputs import output_dir, write_table
 from rankline.session import materialize
 from rankline.sources.readers import read_table, split_interactions
@@ -126,11 +126,9 @@ def holdout_candidates(spark: SparkSession, base: str, out: str | None = None, s
         per_user.filter(F.col("_m") >= 2).select("user", F.col("_last.item").alias("item"), "_m")
     )
     seen = pairs.select("user", "item")
-    ranks = held.select(
-        "user", "_m",
-        F.posexplode(distinct_ranks(F.lit(n_items) - F.col("_m"), n_neg,
-                                    seeded_hash(seed, "holdout", F.col("user")))).alias("_p", "_r"),
-    )
+    drawn = with_distinct_ranks(held.select("user", "_m"), F.lit(n_items) - F.col("_m"), n_neg,
+                                seeded_hash(seed, "holdout", F.col("user")), "_ranks")
+    ranks = materialize(drawn).select("user", "_m", F.posexplode("_ranks").alias("_p", "_r"))
     negs = unseen_by_rank(ranks, seen, "user", "item", "_r", "_neg")
     lists = held.select("user", "item", F.lit(0).alias("pos")).unionByName(
         negs.select("user", F.col("_neg").alias("item"), (F.col("_p") + 1).alias("pos"))
