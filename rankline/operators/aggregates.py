@@ -55,32 +55,22 @@ def user_sequences(df: DataFrame, user: str, item: str, order: Sequence[str]) ->
     return grouped.select(user, F.transform("_seq", lambda s: s["_item"]).alias("items"))
 
 
-def feature_spec(
-    df: DataFrame, dense: Sequence[str], sparse: Sequence[str], dim: int = 10
-) -> DataFrame:
-    """One row per feature: field, kind, exact cardinality of sparse fields and embedding width.
+def feature_spec(df: DataFrame, dense: Sequence[str], sparse: Sequence[str], dim: int = 10) -> DataFrame:
+    """One row per feature: field, kind ('dense' or 'sparse'), exact cardinality and embedding width.
 
-    Sparse columns are unpivoted to (field, value) so that one distinct-count
-    job covers every field.
+    Categorical columns are unpivoted to (field, value) so that one
+    distinct-count job (map-side de-duplicated) covers every field; dense
+    fields have NULL cardinality and width. Fill missing values first.
     """
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in sparse])).alias("kv")
-    ).select("kv.field", "kv.value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in sparse])
+    long = df.select(F.inline(pairs))
     card = long.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("cardinality"))
-    spark = df.sparkSession
-    kinds = spark.createDataFrame(
-        [(c, "dense", i) for i, c in enumerate(dense)] + [(c, "sparse", len(dense) + i) for i, c in enumerate(sparse)],
-        "field string, kind string, ord int",
+    kinds = df.sparkSession.createDataFrame(
+        [(c, "dense") for c in dense] + [(c, "sparse") for c in sparse], "field string, kind string"
     )
-    return (
-        kinds.join(card, "field", "left")
-        .select(
-            "field",
-            "kind",
-            F.when(F.col("kind") == "sparse", F.coalesce("cardinality", F.lit(0))).cast("bigint").alias("cardinality"),
-            F.when(F.col("kind") == "sparse", F.lit(dim)).cast("int").alias("dim"),
-            "ord",
-        )
-        .orderBy("ord")
-        .drop("ord")
+    return kinds.join(F.broadcast(card), "field", "left").select(
+        "field",
+        "kind",
+        F.col("cardinality").cast("bigint").alias("cardinality"),
+        F.when(F.col("kind") == "sparse", F.lit(dim)).cast("int").alias("dim"),
     )

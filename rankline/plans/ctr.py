@@ -30,6 +30,7 @@ from rankline.operators.features import (
     unpivot_fields,
     vocabulary_sizes,
 )
+from rankline.operators.aggregates import feature_spec as spec_of_features
 from rankline.operators.metrics import binned_auc, grouped_auc, log_loss, roc_auc
 from rankline.operators.ordering import before_or_at, kth_row, with_global_position
 from rankline.plans.outputs import output_dir, write_table
@@ -153,17 +154,7 @@ def transform_test(spark: SparkSession, base: str) -> DataFrame:
 def feature_spec(spark: SparkSession, base: str, dim: int = 10) -> DataFrame:
     """Kind, exact cardinality (categorical fields, '-1' counted) and embedding width of every feature."""
     filled = fill_missing(stacked_clicks(spark, base), DENSE, SPARSE)
-    card = unpivot_fields(filled, SPARSE).distinct().groupBy("field").agg(F.count(F.lit(1)).alias("cardinality"))
-    spark_ = filled.sparkSession
-    kinds = spark_.createDataFrame(
-        [(c, "dense") for c in DENSE] + [(c, "sparse") for c in SPARSE], "field string, kind string"
-    )
-    return kinds.join(F.broadcast(card), "field", "left").select(
-        "field",
-        "kind",
-        F.col("cardinality").cast("bigint").alias("cardinality"),
-        F.when(F.col("kind") == "sparse", F.lit(dim)).cast("int").alias("dim"),
-    )
+    return spec_of_features(filled, DENSE, SPARSE, dim)
 
 
 # HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
