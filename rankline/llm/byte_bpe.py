@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from rankline.llm.frames import map_batches, read_table, text_slices
 
 # How the vocabulary splits text into pieces that are encoded on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of Latin-1 characters only, which the standard library splits faster.
+LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0-9²³¹¼-¾]+| ?[^\t-\r \x85\xa0A-Za-zªµºÀ-ÖØ-öø-ÿ0-9²³¹¼-¾]+|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 MAX_TRANSITIONS = 400_000
@@ -70,6 +73,7 @@ class Transducer:
             for n in range(1, len(token)):
                 self.following.setdefault(token[:n], []).append(token)
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.fits: dict[tuple[bytes, bytes], bool] = {}
         self.reset()
 
@@ -95,14 +99,15 @@ class Transducer:
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, float, float]]:
         """What stands at one edge of ``token`` while it is merged: (token, rank that makes it, rank that ends it)."""
-        out, until = [], float("inf")
-        while True:
+        if (out := self.edges[side].get(token)) is None:
             halves = self.split(token)
             made = self.ranks[token] if halves else -1
-            out.append((token, made, until))
-            if not halves:
-                return out
-            token, until = halves[side], made
+            out = [(token, made, float("inf"))]
+            if halves:
+                (inner, born, _), *rest = self.edge(halves[side], side)
+                out += [(inner, born, made), *rest]
+            self.edges[side][token] = out
+        return out
 
     def neighbours(self, left: bytes | None, right: bytes) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they stand side by side."""
@@ -115,13 +120,18 @@ class Transducer:
                 self.fits.clear()
             # A merge across the border happens if its rank comes while both of its parts stand there. Of equal
             # ranks the leftmost goes first: before one inside the right token, after one inside the left.
-            self.fits[left, right] = not any(
-                (rank := self.ranks.get(a + b)) is not None and made_a < rank < end_a and made_b < rank <= end_b
-                for a, made_a, end_a in self.edge(left, 1)
-                for b, made_b, end_b in self.edge(right, 0)
-            )
+            self.fits[left, right] = not self.merged_over(left, right)
         return self.fits[left, right]
 
+    def merged_over(self, left: bytes, right: bytes) -> bool:
+        inner = self.edge(right, 0)
+        for a, made_a, end_a in self.edge(left, 1):
+            for b, made_b, end_b in inner:
+                rank = self.ranks.get(a + b)
+                if rank is not None and made_a < rank < end_a and made_b < rank <= end_b:
+                    return True
+        return False
+
     def advance(self, state: _State, byte: int) -> tuple[_State, bytes]:
         text = state.open + bytes([byte])
         end = len(text)
@@ -132,19 +142,15 @@ class Transducer:
                 last[end] = token
                 break
         live = tuple(at for at in state.live if text[at:] in self.following) + (end,)
-        # Tokens up to the last place that every live place is reached through can't change any more.
-        common: set[int] | None = None
-        kept: set[int] = set()
-        for at in live:
-            passed = {at}
-            while at:
-                at -= len(last[at])
-                passed.add(at)
-            common = passed if common is None else common & passed
-            kept |= passed
-        done = max(common)
+        # Walk back from the live places until their paths meet: tokens up to there can't change any more.
+        heads, places = set(live), {}
+        while len(heads) > 1:
+            at = max(heads)
+            heads.remove(at)
+            places[at] = last[at]
+            heads.add(at - len(last[at]))
+        at = done = heads.pop()
         emitted = []
-        at = done
         while at:
             emitted.append(last[at])
             at -= len(last[at])
@@ -156,7 +162,7 @@ class Transducer:
         key = (before, rest)
         target = self.states.get(key)
         if target is None:
-            places = {at - done: last[at] for at in kept if at > done}
+            places = {at - done: token for at, token in places.items()}
             self.states[key] = target = _State(self, before, rest, places, tuple(at - done for at in live))
         self.transitions += 1
         return target, self.ids(reversed(emitted))
@@ -195,61 +201,89 @@ def read_ranks(folder: str, name: str = RANKS_FILE) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+_LATIN_PIECES, _ALL_PIECES = re.compile(LATIN_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of ``text`` that are encoded on their own."""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return _ALL_PIECES(text)
+    return _LATIN_PIECES(text)
+
+
 _ENCODERS: dict[int, _Pieces] = {}
 
 
-def _encode(ranks_sent, key: int, pattern: str):
+def _encode(ranks_sent, key: int, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _ENCODERS:  # kept for the tasks that this worker runs later
             _ENCODERS.clear()
             _ENCODERS[key] = _Pieces(ranks_sent.value)
-        known, pieces = _ENCODERS[key], regex.compile(pattern).findall
+        known = _ENCODERS[key]
+        tokens = token_table(ranks_sent.value) if decode else None
         for batch in batches:
             for part in text_slices(batch, 1):
                 ids = []
                 for text in part.column(1).to_pylist():
-                    ids.append(b"".join(map(known.__getitem__, pieces(text or ""))))
+                    ids.append(b"".join(map(known.__getitem__, split_text(text or ""))))
                     if len(known) > MAX_PIECES:
                         known.clear()
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["row", "ids"])
+                columns = [part.column(0), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array([decode_packed(packed, tokens) for packed in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "ids", "text"][: len(columns)])
 
     return run
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` as (row, ids): the other columns, and the ids of the whole text as little-endian 32-bit integers.
 
-    A null or empty text has no ids. Strings that name special tokens are ordinary text.
+    A null or empty text has no ids. Strings that name special tokens are ordinary text. With ``decode``, the
+    column ``text`` holds what the ids decode to, as ``decode_ids`` would add it, without a second pass.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     key = hash(frozenset(ranks.items()))
-    return map_batches(rows, _encode(sent, key, pattern), f"row {rows.schema['row'].dataType.simpleString()}, ids binary")
+    kind = f"row {rows.schema['row'].dataType.simpleString()}, ids binary" + ", text string" * decode
+    return map_batches(rows, _encode(sent, key, decode), kind)
 
 
-def decode_stream(chunks: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
-    """Text of a stream of id arrays, as it comes.
+def decode_stream(chunks: Iterable[np.ndarray], tokens: np.ndarray) -> Iterator[str]:
+    """Text of a stream of id arrays, as it comes; ``tokens`` is an object array of bytes by id.
 
     An incremental UTF-8 decoder holds back the bytes of a character that a chunk ends within. Bytes that
     are no UTF-8 become U+FFFD.
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     for ids in chunks:
-        yield decoder.decode(b"".join(map(tokens.__getitem__, ids.tolist())))
+        yield decoder.decode(b"".join(tokens[ids]))
     yield decoder.decode(b"", True)
 
 
-def _decode(ranks_sent, chunk: int = 1 << 16):
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """Token bytes by id."""
+    tokens = np.full(max(ranks.values()) + 1, b"", object)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode_packed(packed: bytes | None, tokens: np.ndarray, chunk: int = 1 << 16) -> str:
+    """Text of ids stored as little-endian 32-bit integers."""
+    ids = np.frombuffer(packed or b"", "<u4")
+    return "".join(decode_stream((ids[i : i + chunk] for i in range(0, len(ids), chunk)), tokens))
+
+
+def _decode(ranks_sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks_sent.value.values()) + 1)
-        for token, rank in ranks_sent.value.items():
-            tokens[rank] = token
+        tokens = token_table(ranks_sent.value)
         for batch in batches:
             for part in text_slices(batch, 1):
-                texts = []
-                for packed in part.column(1):
-                    ids = np.frombuffer(packed.as_buffer(), "<u4") if packed.is_valid else np.zeros(0, "<u4")
-                    texts.append("".join(decode_stream((ids[i : i + chunk] for i in range(0, len(ids), chunk)), tokens)))
+                texts = [decode_packed(packed, tokens) for packed in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["row", "ids", "text"])
 
     return run
@@ -264,8 +298,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: number of tokens, digest of the ids, and digest of the text decoded from them."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
-    return decoded.select(
+    return encode_texts(docs.select("doc_id", "text"), ranks, decode=True).select(
         "row.doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
