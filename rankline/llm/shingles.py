@@ -1,22 +1,21 @@
 """Words and word shingles as 64-bit hashes, for whole batches of texts at once.
 
-A word is a run of ASCII letters and digits and of any characters beyond ASCII; A-Z count as a-z.
+A word is a run of ASCII letters and digits and of any characters beyond ASCII; case doesn't count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rankline.llm.frames import text_bytes
 
 SHINGLE_WORDS = 5
 
 _U = np.uint64
-_LETTERS = np.zeros(256, np.uint8)
-for _c in range(256):
-    if chr(_c).isascii() and chr(_c).isalnum() or _c >= 128:
-        _LETTERS[_c] = ord(chr(_c).lower()) if _c < 128 else _c
+# Bytes of words as they are, all others as 0.
+_LETTERS = np.array([c if c >= 128 or chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -36,7 +35,7 @@ _PLACES = mix(np.arange(4096, dtype=_U), 2) | _U(1)
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the offsets at which each text's words start."""
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.utf8_lower(texts))
     letters = _LETTERS[data]
     inside = letters != 0
     starts = inside.copy()
