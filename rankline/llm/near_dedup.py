@@ -88,6 +88,19 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, offsets: np.ndarr
     return signature
 
 
+def band_keys(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per set: a hash of each band, the coordinate after each band, and one byte of every coordinate.
+
+    Rows of one band value are ordered by the coordinate after it, so that closer documents lie closer.
+    """
+    keys = np.zeros((len(signature), BANDS), _U)
+    for column in range(signature.shape[1]):
+        band = column // BAND_ROWS
+        keys[:, band] = mix(keys[:, band] + signature[:, column], 31 + band)
+    near = (np.roll(signature, -BAND_ROWS, axis=1)[:, ::BAND_ROWS] >> _U(32)).astype(np.uint32)
+    return keys, near, (signature >> _U(40)).astype(np.uint8)
+
+
 def _describe(words: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,36 +112,24 @@ def _describe(words: int, size: int):
                 for k in (0, 1):
                     if full.any():
                         sums[k, full] += np.add.reduceat(mix(hashes, 21 + k), offsets[:-1][full])
+                keys, near, marks = band_keys(signature)
                 short = (hashes >> _U(32)).astype(np.uint32)
                 sets = [short[offsets[i] : offsets[i + 1]].tobytes() for i in range(len(full))]
                 columns = [part.column(0), *(pa.array(s.view(np.int64)) for s in sums)]
-                columns += [pa.array(sets, pa.binary()), pa.array([row.tobytes() for row in signature], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "k1", "k2", "shingles", "signature"]).filter(pa.array(full))
+                columns += [pa.array(sets, pa.binary()), *(pa.array([row.tobytes() for row in table], pa.binary()) for table in (keys, near, marks))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "k1", "k2", "shingles", "keys", "near", "short"]).filter(pa.array(full))
 
     return run
 
 
-def _band_rows(bands: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            docs = batch.column(0).to_numpy(zero_copy_only=False)
-            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), _U).reshape(len(docs), -1)
-            short = [row.tobytes() for row in (signature >> _U(40)).astype(np.uint8)]
-            rows = signature.shape[1] // bands
-            for band in range(bands):
-                key = np.zeros(len(docs), _U)
-                for column in range(band * rows, (band + 1) * rows):
-                    key = mix(key + signature[:, column], 31 + band)
-                # Rows of one band value are ordered by the next band's, so that closer documents lie closer.
-                near = signature[:, (band + 1) * rows % signature.shape[1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(near.view(np.int64)), pa.array(docs), pa.array(short, pa.binary())],
-                    names=["key", "near", "doc", "short"],
-                )
-
-    return run
+def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and band."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, near = (np.frombuffer(b"".join(batch.column(k).to_pylist()), kind).reshape(batch.num_rows, -1) for k, kind in ((1, np.int64), (2, np.int32)))
+        for band in range(keys.shape[1]):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, band]), pa.array(near[:, band]), batch.column(0), batch.column(3)], names=["key", "near", "doc", "short"])
 
 
 def _strongest_links(short: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
@@ -202,11 +203,10 @@ def near_duplicate_classes(
     Rows with a null id are left out; repeated ids count once.
     """
     ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    described = staged(map_batches(ids, _describe(words, BANDS * BAND_ROWS), "doc long, k1 long, k2 long, shingles binary, signature binary"), "signatures")
+    described = staged(map_batches(ids, _describe(words, BANDS * BAND_ROWS), "doc long, k1 long, k2 long, shingles binary, keys binary, near binary, short binary"), "signatures")
     copies = staged(described.groupBy("k1", "k2").agg(F.min("doc").alias("first")), "copies")
     one_each = described.join(copies, (F.col("doc") == F.col("first")) & (described.k1 == copies.k1) & (described.k2 == copies.k2), "left_semi")
-    bands = map_batches(one_each.select("doc", "signature"), _band_rows(BANDS), "key long, near long, doc long, short binary")
-    bands = staged(bands, "bands")
+    bands = map_batches(one_each.select("doc", "keys", "near", "short"), _band_rows, "key long, near int, doc long, short binary")
     order = ["key", "near", "doc"]
     runs = bands.repartitionByRange(*order).sortWithinPartitions(*order)
     pairs = map_batches(runs, _link_runs(similarity - SLACK), "a long, b long").distinct()
