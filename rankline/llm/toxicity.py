@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rankline.llm.frames import held_out, map_batches, read_table, text_slices
 
-MAX_TRAINING_DOCS = 12_000  # labelled documents that the lexicon and the weights are learned from
+MAX_TRAINING_DOCS = 6_000  # labelled documents that the lexicon and the weights are learned from
 MIN_TERM_DOCS = 3
 MIN_TERM_SHARE = 0.8  # of the training documents that hold a term, at least this share is toxic
 MIN_FUZZY_CHARS = 5  # shorter terms only match exactly
@@ -107,9 +107,8 @@ def learn_terms(docs: list[tuple[str, int]]) -> dict[str, tuple[float, float]]:
     the term are common elsewhere.
     """
     toxic, clean = Counter(), Counter()
-    words = [(set(WORD.findall(text.lower())), label) for text, label in docs]
-    for own, label in words:
-        (toxic if label else clean).update(own)
+    for text, label in docs:
+        (toxic if label else clean).update(set(WORD.findall(text.lower())))
     n_toxic = max(sum(label for _, label in docs), 1)
     n_clean = max(len(docs) - n_toxic, 1)
     terms = {}
@@ -119,8 +118,10 @@ def learn_terms(docs: list[tuple[str, int]]) -> dict[str, tuple[float, float]]:
             terms[word] = float(np.log(rate / other))
     known = _Words(Lexicon({term: (weight, weight) for term, weight in terms.items()}))
     close = (Counter(), Counter())
-    for own, label in words:
-        close[label].update({hit[0] for hit in map(known.__getitem__, own) if hit and hit[1]})
+    for text, label in docs:
+        close[label].update({hit[0] for hit in map(known.__getitem__, set(WORD.findall(text.lower()))) if hit and hit[1]})
+        if len(known) > MAX_WORDS_KNOWN:
+            known.clear()
     one = 1 / n_toxic
     return {
         term: (weight, max(0.0, float(np.log((close[1][term] / n_toxic + one) / (close[0][term] / n_clean + one * np.exp(-weight))))))
