@@ -183,7 +183,7 @@ def decode_blocks(blocks: list[bytes], sums: list[int], count: int) -> np.ndarra
             bits[rows] -= unit * (edge * 256 + inner * share).astype(_U)
             span[rows] = unit * share.astype(_U)
         while len(rows := np.flatnonzero(span < _SMALL)):
-            at = used[rows]
+            at = np.minimum(used[rows], units.shape[1] - 2)  # a damaged block may ask for more than there is
             bits[rows] = bits[rows] << _U(16) | (units[rows, at] & _U(255)) << _U(8) | units[rows, at + 1] >> _U(8)
             used[rows] += 1
             span[rows] <<= _U(16)

@@ -8,6 +8,7 @@ its own checksum, next to the ids and lengths of its documents; any segment can
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,22 @@ MAX_WORDS = 500_000
 _SEGMENTS = "file int, start long, docs array<long>, lengths array<int>, blocks array<binary>, sums array<long>"
 
 
+# How the tokenizer parts lower-case text of Latin-1 characters, with runs of digits left whole.
+_LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]+|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+").findall
+
+
+def split_words(text: str) -> list[str]:
+    """Parts of ``text`` that the tokenizer never joins, so that each can be encoded alone."""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text.replace("\n", " ").split(" ")
+    return _LATIN_WORDS(text.lower())
+
+
 class _WordIds(dict):
-    """Ids by word, as bytes. The tokenizer never joins what white space parts, so words can be encoded alone."""
+    """Ids by word, as bytes."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
@@ -69,7 +84,7 @@ def _write(definition_sent, key: int, end_id: int):
 
         for batch in batches:
             for part in text_slices(batch, 1):
-                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
+                texts = [split_words(text or "") for text in part.column(1).to_pylist()]
                 words.learn(set().union(*texts))
                 for doc, text in zip(part.column(0).to_pylist(), texts):
                     docs.append(doc)
