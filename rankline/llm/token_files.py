@@ -23,8 +23,8 @@ from rankline.session import scratch_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-SEGMENT_IDS = 4_000_000
-MAX_WORDS = 500_000
+SEGMENT_IDS = 2_000_000
+MAX_WORDS = 200_000
 
 _SEGMENTS = "file int, start long, docs array<long>, lengths array<int>, blocks array<binary>, sums array<long>"
 
