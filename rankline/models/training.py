@@ -258,8 +258,10 @@ def score(df: DataFrame, model, fit: FitState, batch_fn: BatchFn, keep: Sequence
 def evaluate(scored: DataFrame, label: str, group: str | None = None) -> dict:
     """Whole-table log loss (logs floored at -100) and exact AUC of scored rows, per ``group`` value."""
     keys = [group] if group else []
+    scored = scored.persist()  # both figures come from one forward pass
     aucs = {tuple(r[k] for k in keys): r["auc"] for r in roc_auc(scored, "prob", label, keys).collect()}
     losses = scored.groupBy(*keys).agg(log_loss_column(F.col("prob"), F.col(label)).alias("loss")).collect()
+    scored.unpersist()
     out = {}
     for r in losses:
         k = tuple(r[c] for c in keys)

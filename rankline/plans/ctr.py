@@ -77,19 +77,22 @@ def split_order(seed: int, key: str = "Id") -> Column:
 
 
 def prepared_clicks(
-    spark: SparkSession, base: str, seed: int = SPLIT_SEED, fraction: float = VALIDATION_FRACTION
+    spark: SparkSession, base: str, seed: int = SPLIT_SEED, fraction: float = VALIDATION_FRACTION, with_test: bool = True
 ) -> tuple[DataFrame, ClickEncoding]:
     """Encoded rows of both logs with a ``split`` column, and the encoding fitted over both.
 
+    Without ``with_test`` only the labelled log is read, encoded and used for the encoding, as model fits
+    need it: a value that only unlabelled rows have then gets its field's extra id when they are scored.
+
     Exactly ``ceil(fraction * n)`` of the n labelled rows are validation: the
     rows with the smallest seeded draws (Id breaks ties). Only the narrow
     (draw, Id) pairs are ranked, by range partitioning, to find the cut-off;
     the full rows are then split by a plain comparison, with no join.
     """
-    stacked = stacked_clicks(spark, base)
+    train = clicks(spark, base)
+    stacked = stacked_clicks(spark, base) if with_test else train.withColumn("source", F.lit("train"))
     encoding = fit_encoding(stacked)
     encoded = encode(stacked, encoding)
-    train = clicks(spark, base)
     n_val = math.ceil(fraction * train.count())
     order = ["_draw", "Id"]
     cut = kth_row(train.select("Id", split_order(seed).alias("_draw")), order, n_val - 1) if n_val > 0 else None

@@ -22,6 +22,7 @@ from rankline.operators.features import leaf_category
 from rankline.operators.ordering import dense_ids, number_within_groups, with_global_position
 from rankline.operators.sequences import recent_history
 from rankline.plans.outputs import output_dir, write_table
+from rankline.streaming.tables import committed_folders, write_once
 from rankline.session import join_side, materialize
 from rankline.sources.readers import read_table, split_reviews, valid_reviews
 
@@ -46,8 +47,8 @@ def ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
 
     Rows equal in (reviewerID, asin, unixReviewTime) are one review; the copy
     that arrived first (then the smaller text) is kept whole and ``n_copies``
-    counts the valid rows merged into it. The staged table is overwritten, so
-    a re-run on the same input gives the same table.
+    counts the valid rows merged into it. Every run writes a new numbered version
+    below ``out``; a re-run on the same input gives the same table.
     """
     good, bad = split_reviews(reviews(spark, base))
     key = ["reviewerID", "asin", "unixReviewTime"]
@@ -56,8 +57,9 @@ def ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     staged = good.groupBy(*key).agg(first, F.count(F.lit(1)).alias("n_copies"))
     staged = staged.select(*key, "_first.*", "n_copies")
     folder = output_dir(spark, out, "reviews-staged")
-    write_table(bad, f"{folder}/quarantine")
-    path = write_table(staged, f"{folder}/reviews")
+    version = max([v for v, _ in committed_folders(spark, f"{folder}/reviews", "v=")], default=0) + 1
+    write_once(spark, f"{folder}/quarantine/v={version}", bad)
+    path = write_once(spark, f"{folder}/reviews/v={version}", staged)
     return spark.read.parquet(path).select(*key, "overall", "arrived_at", "n_copies")
 
 

@@ -54,8 +54,9 @@ def read_interactions_tsv(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------- candidates
 
 # A candidate line: "(" user "," item ")" then TAB-separated non-negative
-# integers. Spaces may stand around the two numbers of the pair.
-CANDIDATE_LINE = r"^\( *([0-9]+) *, *([0-9]+) *\)((\t[0-9]+)+)$"
+# integers. Spaces may stand around the two numbers of the pair. The possessive
+# groups keep a list of any length off the matcher's stack.
+CANDIDATE_LINE = r"^\( *([0-9]+) *, *([0-9]+) *\)((?:\t[0-9]++)++)$"
 TRAILING_JUNK = r"[ \t\r]+$"
 
 
