@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from rankline.functions.hashing import seeded_hash, unit_interval
 from rankline.operators.aggregates import user_sequences
 from rankline.operators.features import leaf_category
+from rankline.operators.joins import spread_join
 from rankline.operators.ordering import dense_ids, number_within_groups, with_global_position
 from rankline.operators.sequences import recent_history
 from rankline.plans.outputs import output_dir, write_table
 from rankline.streaming.tables import committed_folders, write_once
-from rankline.session import join_side, materialize
+from rankline.session import join_side, materialize, stage_table
 from rankline.sources.readers import read_table, split_reviews, valid_reviews
 
 SEQUENCE_ORDER = ["unixReviewTime", "asin", "arrived_at"]
@@ -232,3 +233,36 @@ def sample_reviewers_approx(spark: SparkSession, base: str, fraction: float = 0.
     draw = unit_interval(seeded_hash(seed, "reviewer-draw", F.col("reviewerID")))
     return reviews(spark, base).filter(draw < F.lit(fraction))
 
+
+# ------------------------------------------------------------------------ core
+
+def dense_core(pairs: DataFrame, left: str, right: str, k: int) -> DataFrame:
+    """The largest part of distinct (left, right) pairs in which every value of both columns has ``k`` partners.
+
+    Values with fewer partners are removed in turns until none is left; every turn stores only the pairs.
+    """
+    pairs, before = stage_table(pairs, "core-0"), -1
+    turn, left_over = 0, pairs.count()
+    while left_over != before:
+        turn, before = turn + 1, left_over
+        for key, other in ((left, right), (right, left)):
+            few = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") < k).select(key)
+            pairs = stage_table(spread_join(pairs, few, key, other, "left_anti"), f"core-{turn}")
+        left_over = pairs.count()
+    return pairs
+
+
+def five_core(spark: SparkSession, base: str, out: str | None = None, k: int = 5) -> DataFrame:
+    """Reviewer-product pairs of the review log's ``k``-core, with their reviews and both partner counts.
+
+    Also writes the valid review rows of these pairs, with all columns.
+    """
+    valid = valid_reviews(reviews(spark, base))
+    pairs = valid.groupBy("reviewerID", "asin").agg(F.count(F.lit(1)).alias("n_reviews"))
+    core = dense_core(pairs, "reviewerID", "asin", k)
+    kept = join_side(valid, core.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_semi")
+    write_table(kept, f"{output_dir(spark, out, 'five-core')}/reviews")
+    products = core.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("n_products"))
+    reviewers = core.groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviewers"))
+    counted = spread_join(spread_join(core, products, "reviewerID", "asin"), reviewers, "asin", "reviewerID")
+    return counted.select("reviewerID", "asin", "n_reviews", "n_products", "n_reviewers")

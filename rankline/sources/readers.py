@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankline.functions.arrays import parse_id_list
+from rankline.operators.ordering import with_global_position
 from rankline.session import ship_package, table_path
 from rankline.sources import schemas
 
@@ -45,6 +45,29 @@ def split_interactions(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+# Order of lines in their files, however the files are divided for reading.
+LINE_PLACE = ["_file", "_start", "_nth"]
+
+
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text as ``value``, with their place in ``LINE_PLACE``. Only a newline ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_nth"),
+    )
+
+
+def split_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """TAB-separated rating lines as ``(user, item)``, and the lines whose first two fields are no whole numbers."""
+    fields = F.split("value", "\t")
+    parsed = lines.select("value", *[F.try_element_at(fields, F.lit(k + 1)).try_cast("bigint").alias(c) for k, c in enumerate(("user", "item"))])
+    good = F.col("user").isNotNull() & F.col("item").isNotNull()
+    bad = parsed.filter(~good).select(F.col("value").alias("line"), F.lit("user or item is not a whole number").alias("reason"))
+    return parsed.filter(good).select("user", "item"), bad
+
+
 def read_interactions_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless TSV whose first two fields are user and item; later fields ignored."""
     raw = spark.read.option("sep", "\t").option("header", "false").csv(path)
@@ -97,17 +120,34 @@ def explode_candidates(lines: DataFrame) -> DataFrame:
 
 
 def read_candidates_text(spark: SparkSession, path: str) -> DataFrame:
-    """Candidate lines from a text file, numbered in file order."""
-    raw = spark.read.text(path).select(F.col("value").alias("line"))
-    return raw.select(F.monotonically_increasing_id().alias("list_id"), "line")
+    """Candidate lines from a text file or a folder of part files, numbered from 0 in file order."""
+    return with_global_position(file_lines(spark, path), LINE_PLACE, "list_id", split_ties=False).select(
+        "list_id", F.col("value").alias("line")
+    )
 
 
 # -------------------------------------------------------------- click logs
 
-def read_ctr_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """Raw click CSV with a header: Id, Label (labelled files only), I1..I13, C1..C26."""
+def read_ctr_csv(spark: SparkSession, path: str, labelled: bool = True, corrupt: str | None = None) -> DataFrame:
+    """Raw click CSV with a header: Id, Label (labelled files only), I1..I13, C1..C26.
+
+    Columns are found by their names in the header; a missing one raises ``ValueError``, further ones are
+    left out. A quote inside a quoted value is doubled. ``corrupt`` names a column for the text of lines
+    that don't fit the types.
+    """
     schema = schemas.CTR_TRAIN if labelled else schemas.CTR_TEST
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    reader = spark.read.option("header", "true").option("escape", '"')
+    header = reader.csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    found = T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
+    names = list(schema.names)
+    if corrupt:
+        found = found.add(corrupt, "string")
+        reader = reader.option("columnNameOfCorruptRecord", corrupt)
+        names.append(corrupt)
+    return reader.option("enforceSchema", "false").schema(found).csv(path).select(*names)
 
 
 # ----------------------------------------------------------------- reviews
@@ -133,32 +173,54 @@ def split_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
+class _MissingNames(ast.NodeTransformer):
+    """Bare ``nan`` and ``null`` stand for missing values; ``true`` and ``false`` for truth values."""
+
+    VALUES = {"nan": None, "NaN": None, "null": None, "true": True, "false": False}
+
+    def visit_Name(self, node: ast.Name) -> ast.AST:
+        return ast.copy_location(ast.Constant(self.VALUES[node.id]), node) if node.id in self.VALUES else node
+
+
 def _literal_to_json(lines: pd.Series) -> pd.Series:
-    """Python-literal records (single quotes, True, None) re-encoded as JSON; others become NULL.
+    """Dictionary literals (single quotes, True, None) re-encoded as JSON; other lines become NULL.
 
     The text is parsed as a literal, never evaluated as code.
     """
     out = []
     for line in lines:
         try:
-            value = ast.literal_eval(line) if line is not None else None
-        except (ValueError, SyntaxError, MemoryError, RecursionError):
-            value = None
-        out.append(json.dumps(value) if isinstance(value, dict) else None)
+            value = ast.literal_eval(_MissingNames().visit(ast.parse(line.strip(), mode="eval"))) if line is not None else None
+            out.append(json.dumps(value) if isinstance(value, dict) else None)
+        except (TypeError, ValueError, SyntaxError, MemoryError, RecursionError):
+            out.append(None)
     return pd.Series(out, dtype=object)
 
 
+def read_literal_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One dictionary literal per line, as Python prints it; unreadable lines keep ``_corrupt_record``."""
+    ship_package(spark)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    as_json = F.pandas_udf(_literal_to_json, "string")(F.col("value"))
+    parsed = lines.select("value", F.from_json(as_json, schema).alias("_r"))
+    return parsed.select(
+        *[F.col("_r")[f.name].alias(f.name) for f in schema.fields], F.when(F.col("_r").isNull(), F.col("value")).alias("_corrupt_record")
+    )
+
+
 def read_records(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None) -> DataFrame:
     """One record per line with an explicit schema; lines that parse neither way keep ``_corrupt_record``.
 
     Lines are read as JSON first; lines JSON cannot read (Python literals
     with ``True`` or ``None``) are parsed as literals on the executors and
-    read with the same schema. ``limit`` stops after that many records, as
-    review dumps are often cut. Input is parsed as data and never evaluated.
+    read with the same schema. ``limit`` reads only the first lines of the
+    file, as review dumps are often cut. Input is parsed as data and never evaluated.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "true"}
-    lines = spark.read.text(path).filter(F.trim("value") != "")
+    lines = file_lines(spark, path).filter(F.trim("value") != "")
+    if limit is not None:
+        lines = lines.orderBy(*LINE_PLACE).limit(limit)
     parsed = lines.select(F.from_json("value", with_corrupt, options).alias("_r"), "value")
     ship_package(spark)
     good = parsed.filter(F.col("_r._corrupt_record").isNull()).select(
@@ -171,8 +233,7 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, limit: in
         *[F.col("_r")[f.name].alias(f.name) for f in schema.fields],
         F.when(F.col("_r").isNull(), F.col("value")).alias("_corrupt_record"),
     )
-    out = good.unionByName(fixed)
-    return out.limit(limit) if limit is not None else out
+    return good.unionByName(fixed)
 
 
 # ------------------------------------------------------------ movie samples
@@ -203,11 +264,6 @@ def parse_movie_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, quarantine
 
 
-def history_ids(col: str = "hist_movie_id") -> Column:
-    """Non-zero ids of a comma-joined history, in order."""
-    return parse_id_list(F.col(col), drop_zeros=True)
-
-
 def read_sequence_samples_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless eight-column TSV of prepared behaviour samples."""
     return spark.read.option("sep", "\t").schema(schemas.MOVIE_SAMPLES).csv(path)
