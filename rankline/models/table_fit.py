@@ -1,0 +1,163 @@
+"""Click-model fits whose parameters are the rows of one table that never leaves the executors.
+
+A row of the table is (key, vec, m, v): parameters with their Adam moments. Embeddings have their vocabulary place
+as key; the dense layers, cut into rows of the same width, have negative keys. An epoch takes a fixed number of
+steps, each over an equal share of the rows. A step joins the vectors that its rows name, takes gradients in groups
+of bounded size, sums them by key, and writes the next version of the table. Groups, and the dropout in them,
+follow from row ids and the seed alone, so the number of partitions, shards or executors changes no result.
+The driver sees only the dense layers, whose size the model fixes.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankline.functions.hashing import seeded_hash, unit_interval
+from rankline.models.layers import bce_with_logits, sigmoid
+from rankline.models.tabular import N_SPARSE, TabularModel
+from rankline.session import discard_scratch, scratch_table, ship_package
+
+B1, B2, EPS = 0.9, 0.999, 1e-8
+INIT_RANGE = 0.017  # uniform values of this range have a standard deviation of 0.01
+
+
+@dataclass(frozen=True)
+class TableFit:
+    """Settings: ``steps`` equal shares of an epoch's rows, gradients in groups of about ``group_rows`` rows."""
+
+    kind: str = "wide_deep"
+    epochs: int = 5
+    steps: int = 16
+    lr: float = 0.001
+    dim: int = 10
+    dropout: float = 0.1
+    seed: int = 42
+    group_rows: int = 4096
+
+    def model(self) -> TabularModel:
+        """The model over vectors that are already looked up: every field's ids count from 0."""
+        if self.kind == "nfm":
+            raise ValueError("nfm normalises whole batches, which groups don't see")
+        model = TabularModel(self.kind, [0] * N_SPARSE, dim=self.dim, dropout=self.dropout)
+        model.offsets = np.zeros(N_SPARSE, np.int64)
+        return model
+
+
+def dense_rows(layers: dict[str, np.ndarray], dim: int) -> np.ndarray:
+    """All dense parameters one after another, in rows of ``dim`` numbers, with zeros at the end."""
+    flat = np.concatenate([np.ravel(v) for v in layers.values()])
+    return np.pad(flat, (0, -len(flat) % dim)).reshape(-1, dim)
+
+
+def dense_layers(rows: np.ndarray, shapes: dict[str, tuple]) -> dict[str, np.ndarray]:
+    """The layers back from their rows."""
+    flat, at, out = rows.ravel(), 0, {}
+    for name, shape in shapes.items():
+        size = int(np.prod(shape))
+        out[name] = flat[at : at + size].reshape(shape)
+        at += size
+    return out
+
+
+def initial_parameters(spark: SparkSession, fit: TableFit, n_vectors: int) -> tuple[DataFrame, dict[str, tuple]]:
+    """The first version of the table, and the shapes of the dense layers."""
+    layers, _ = fit.model().init(np.random.default_rng(fit.seed))
+    layers.pop("emb")
+    rows = dense_rows(layers, fit.dim)
+    dense = spark.createDataFrame([(-1 - n, row.tolist()) for n, row in enumerate(rows)], "key long, vec array<double>")
+    values = [(unit_interval(seeded_hash(fit.seed, "vector", F.col("key"), k)) * 2.0 - 1.0) * INIT_RANGE for k in range(fit.dim)]
+    vectors = spark.range(n_vectors).select(F.col("id").alias("key"), F.array(*values).alias("vec"))
+    zeros = F.array_repeat(F.lit(0.0), fit.dim)
+    return dense.unionByName(vectors).select("key", "vec", zeros.alias("m"), zeros.alias("v")), {k: v.shape for k, v in layers.items()}
+
+
+def adam_rows(table: DataFrame, grads: DataFrame, key: str, lr: float, t: int, dim: int) -> DataFrame:
+    """Adam step number ``t`` on every row that has a gradient; other rows keep their values."""
+    c1, c2 = 1 - B1**t, 1 - B2**t
+    grad = [F.col("grad")[k] for k in range(dim)]
+    m = [F.col("m")[k] * B1 + g * (1 - B1) for k, g in enumerate(grad)]
+    v = [F.col("v")[k] * B2 + g * g * (1 - B2) for k, g in enumerate(grad)]
+    vec = [F.col("vec")[k] - lr * (m[k] / c1) / (F.sqrt(v[k] / c2) + EPS) for k in range(dim)]
+    new = [F.when(F.col("grad").isNotNull(), F.array(*x)).otherwise(F.col(name)).alias(name) for name, x in (("vec", vec), ("m", m), ("v", v))]
+    return table.join(grads, key, "left").select(key, *new)
+
+
+def _layers_of(table: DataFrame, shapes: dict[str, tuple]) -> dict[str, np.ndarray]:
+    rows = table.filter(F.col("key") < 0).select("key", "vec").toPandas().sort_values("key", ascending=False)
+    return dense_layers(np.stack(rows["vec"].to_numpy()), shapes)
+
+
+def _by_group(rows: DataFrame, table: DataFrame, run, schema: str) -> DataFrame:
+    """``run(group, rows, vectors)`` for every group of rows, with each vector that the group names once."""
+    named = rows.select(F.col("group").alias("of"), F.explode("sparse").alias("key")).distinct()
+    vectors = named.join(table.select("key", "vec"), "key")
+    return rows.groupBy("group").cogroup(vectors.groupBy("of")).applyInPandas(run, schema)
+
+
+def _inputs(rows: pd.DataFrame, vectors: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, dict]:
+    rows, vectors = rows.sort_values("Id"), vectors.sort_values("key")
+    keys = vectors["key"].to_numpy()
+    places = np.searchsorted(keys, np.stack(rows["sparse"].to_numpy()))
+    return rows, keys, np.stack(vectors["vec"].to_numpy()), {"dense": np.stack(rows["dense"].to_numpy()), "sparse": places}
+
+
+def step_gradients(rows: DataFrame, table: DataFrame, fit: TableFit, layers: dict, at: tuple[int, int], n_rows: int) -> DataFrame:
+    """Gradient of the mean loss over ``rows``, by key; ``at`` is (epoch, step)."""
+    sent = rows.sparkSession.sparkContext.broadcast(layers)
+
+    def run(group, part: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        part, keys, emb, batch = _inputs(part, vectors)
+        model, params = fit.model(), {**sent.value, "emb": emb}
+        logits = model.forward(params, {}, batch, np.random.default_rng([fit.seed, *at, int(group[0])]), train=True)
+        _, slope = bce_with_logits(logits, part["Label"].to_numpy(float))
+        found = model.backward(params, slope * (len(part) / n_rows))
+        ids, slopes = (np.concatenate(x) for x in found.pop("emb@rows"))
+        total = np.zeros_like(emb)
+        np.add.at(total, ids, slopes)
+        dense = dense_rows({name: found[name] for name in sent.value}, fit.dim)
+        both = np.concatenate([total, dense])
+        return pd.DataFrame({"key": np.concatenate([keys, -1 - np.arange(len(dense))]), "grad": list(both)})
+
+    grads = _by_group(rows, table, run, "key long, grad array<double>")
+    return grads.groupBy("key").agg(F.array(*[F.sum(F.col("grad")[k]) for k in range(fit.dim)]).alias("grad"))
+
+
+def score_by_table(rows: DataFrame, table: DataFrame, fit: TableFit, shapes: dict[str, tuple]) -> DataFrame:
+    """Rows (Id, split, Label, prob) with dropout off."""
+    ship_package(rows.sparkSession)
+    sent = rows.sparkSession.sparkContext.broadcast(_layers_of(table, shapes))
+    groups = -(-rows.count() // fit.group_rows)
+    grouped = rows.withColumn("group", F.pmod(seeded_hash(fit.seed, "score", F.col("Id")), F.lit(max(groups, 1))))
+
+    def run(part: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        part, _, emb, batch = _inputs(part, vectors)
+        logits = fit.model().forward({**sent.value, "emb": emb}, {}, batch)
+        return part[["Id", "split", "Label"]].assign(prob=sigmoid(logits))
+
+    return _by_group(grouped, table, run, "Id long, split string, Label int, prob double")
+
+
+def fit_epoch(train: DataFrame, table: DataFrame, fit: TableFit, shapes: dict[str, tuple], epoch: int, path: str) -> DataFrame:
+    """One pass over ``train`` (Id, Label, dense, sparse); the table's last version is written to the new folder ``path``."""
+    spark = train.sparkSession
+    ship_package(spark)
+    order = seeded_hash(fit.seed, "epoch", F.lit(epoch), F.col("Id"))
+    dealt = train.withColumn("step", F.pmod(order, F.lit(fit.steps)).cast("int")).withColumn("_order", F.floor(order / fit.steps))
+    sizes = {r["step"]: r["count"] for r in dealt.groupBy("step").count().collect()}
+    steps, old = sorted(sizes), None
+    for step in steps:
+        groups = -(-sizes[step] // fit.group_rows)
+        rows = dealt.filter(F.col("step") == step).withColumn("group", F.pmod("_order", F.lit(groups))).drop("step", "_order")
+        grads = step_gradients(rows, table, fit, _layers_of(table, shapes), (epoch, step), sizes[step])
+        new = path if step == steps[-1] else scratch_table(spark, "parameters")
+        adam_rows(table, grads, "key", fit.lr, (epoch - 1) * fit.steps + step + 1, fit.dim).write.parquet(new)
+        table = spark.read.schema(table.schema).parquet(new)
+        if old:
+            discard_scratch(spark, old)
+        old = new
+    return table

@@ -1,0 +1,45 @@
+"""A click-model fit for embedding tables that outgrow one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankline.models.table_fit import TableFit, fit_epoch, initial_parameters, score_by_table
+from rankline.models.training import evaluate
+from rankline.operators.features import vocabulary_sizes
+from rankline.plans.ctr import prepared_clicks
+from rankline.plans.ctr_models import packed
+from rankline.plans.outputs import output_dir, write_table
+from rankline.session import stage_table
+from rankline.sources.schemas import SPARSE
+
+
+def fit_with_embedding_table(spark: SparkSession, base: str, out: str | None = None, fit: TableFit = TableFit()) -> DataFrame:
+    """Fit a click model whose embeddings stay a table; one row per epoch with loss and AUC on both splits.
+
+    Writes the parameter table after each epoch (``checkpoints``), the history, and the fitted ``embeddings`` as
+    (field, value, vector).
+    """
+    folder = output_dir(spark, out, "ctr-table-fit")
+    prepared, encoding = prepared_clicks(spark, base, with_test=False)
+    sizes = vocabulary_sizes(encoding.vocab)
+    firsts, total = {}, 0
+    for name in SPARSE:
+        firsts[name], total = total, total + sizes.get(name, 0)
+    first = F.array(*[F.lit(firsts[name]).cast("long") for name in SPARSE])
+    data = stage_table(packed(prepared).withColumn("sparse", F.zip_with("sparse", first, lambda a, b: a + b)), "packed-clicks")
+    start, shapes = initial_parameters(spark, fit, total)
+    table = stage_table(start, "parameters")
+    history = []
+    for epoch in range(1, fit.epochs + 1):
+        train = data.filter(F.col("split") == "train").drop("split")
+        table = fit_epoch(train, table, fit, shapes, epoch, f"{folder}/checkpoints/epoch={epoch:04d}")
+        found = evaluate(score_by_table(data, table, fit, shapes), "Label", "split")
+        history.append((epoch, *found["train"], *found.get("validation", (None, None))))
+        columns = "epoch int, loss double, auc double, val_loss double, val_auc double"
+        write_table(spark.createDataFrame(history[-1:], columns).coalesce(1), f"{folder}/history/epoch={epoch:04d}", "csv")
+    places = F.create_map(*[x for name in SPARSE for x in (F.lit(name), F.lit(firsts[name]).cast("long"))])
+    named = encoding.vocab.select("field", "value", (F.col("id") + places[F.col("field")]).alias("key"))
+    write_table(named.join(table.select("key", F.col("vec").alias("vector")), "key").drop("key"), f"{folder}/embeddings")
+    return spark.createDataFrame(history, columns)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankline.functions.hashing import seeded_hash, unit_interval
+from rankline.models.table_fit import B1, B2, EPS, adam_rows
 from rankline.operators.metrics import logit_loss
 from rankline.operators.sampling import seen_counts
 from rankline.plans.ncf_models import epoch_samples
@@ -33,7 +34,6 @@ SYNC_DIM = 8
 SYNC_ROUNDS = 5
 SYNC_LR = 0.05
 INIT_SCALE = 0.1
-B1, B2, EPS = 0.9, 0.999, 1e-8
 
 
 def init_vector(seed: int, table: str, key: Column, dim: int) -> Column:
@@ -61,24 +61,6 @@ def _sum_vectors(df: DataFrame, key: str, vec: Column, dim: int) -> DataFrame:
     )
 
 
-def _adam_rows(table: DataFrame, grads: DataFrame, key: str, lr: float, t: int) -> DataFrame:
-    """One Adam step on every row that has a gradient; other rows keep their values."""
-    c1, c2 = 1 - B1 ** t, 1 - B2 ** t
-    j = table.join(grads, key, "left")
-    g = F.coalesce(F.col("grad"), F.array_repeat(F.lit(0.0), F.size("vec")))
-    m = F.zip_with(F.col("m"), g, lambda a, x: a * B1 + x * (1 - B1))
-    v = F.zip_with(F.col("v"), g, lambda a, x: a * B2 + x * x * (1 - B2))
-    upd = j.select(key, "vec", F.col("grad").isNotNull().alias("_has"), m.alias("m2"), v.alias("v2"), "m", "v")
-    step = F.zip_with(F.col("m2"), F.col("v2"), lambda a, b: F.lit(lr) * (a / c1) / (F.sqrt(b / c2) + EPS))
-    new_vec = F.zip_with(F.col("vec"), step, lambda x, s: x - s)
-    return upd.select(
-        key,
-        F.when(F.col("_has"), new_vec).otherwise(F.col("vec")).alias("vec"),
-        F.when(F.col("_has"), F.col("m2")).otherwise(F.col("m")).alias("m"),
-        F.when(F.col("_has"), F.col("v2")).otherwise(F.col("v")).alias("v"),
-    )
-
-
 def _adam_list(params: list[float], grads: list[float], m: list[float], v: list[float], lr: float, t: int):
     c1, c2 = 1 - B1 ** t, 1 - B2 ** t
     m = [B1 * a + (1 - B1) * g for a, g in zip(m, grads)]
@@ -128,8 +110,8 @@ def fit_sync(spark: SparkSession, base: str, out: str | None = None, dim: int =
                                                     lambda x: x * F.col("dz")), dim)
         gq = _sum_vectors(rows, "item", F.transform(F.zip_with("p", wlit, lambda a, c: a * c),
                                                     lambda x: x * F.col("dz")), dim)
-        users = stage_table(_adam_rows(users, gp, "user", lr, t), f"sync-users-{t}")
-        items = stage_table(_adam_rows(items, gq, "item", lr, t), f"sync-items-{t}")
+        users = stage_table(adam_rows(users, gp, "user", lr, t, dim), f"sync-users-{t}")
+        items = stage_table(adam_rows(items, gq, "item", lr, t, dim), f"sync-items-{t}")
         w, mw, vw = _adam_list(w, gw, mw, vw, lr, t)
         (b,), mb, vb = _adam_list([b], [stats["gb"]], mb, vb, lr, t)
         history.append((t, float(stats["loss"]), math.sqrt(sum(g * g for g in gw))))

@@ -60,12 +60,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+# Folders that this run named.
+_SCRATCH: set[str] = set()
+
+
 def scratch_table(spark: SparkSession, name: str) -> str:
     """A fresh folder for an intermediate table under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
-    return f"{base.rstrip('/')}/rankline-{name}-{uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/rankline-{name}-{uuid.uuid4().hex}"
+    _SCRATCH.add(path)
+    return path
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_table`` named in this run; any other path is an error."""
+    if path not in _SCRATCH:
+        raise ValueError(f"{path} is no scratch folder of this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _SCRATCH.remove(path)
 
 
 def small_enough_to_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:

@@ -1,0 +1,54 @@
+"""The fit over a parameter table against the same steps with all parameters in one place."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from rankline.functions.hashing import seeded_hash
+from rankline.models.layers import Adam, bce_with_logits
+from rankline.models.table_fit import TableFit, dense_layers, fit_epoch, initial_parameters, score_by_table
+from rankline.session import discard_scratch, stage_table
+
+
+def test_steps_match_central_adam_for_any_partitioning(spark, tmp_path):
+    fit = TableFit(steps=2, dropout=0.0, group_rows=20, lr=0.01)
+    rng = np.random.default_rng(5)
+    rows = [(n, int(rng.integers(2)), rng.random(13).tolist(), rng.integers(0, 40, 26).tolist()) for n in range(70)]
+    data = stage_table(spark.createDataFrame(rows, "Id long, Label int, dense array<double>, sparse array<long>"), "rows")
+    start, shapes = initial_parameters(spark, fit, 40)
+    start = stage_table(start, "start")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for parts in ("1", "5"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            table = fit_epoch(data.repartition(int(parts)), start, fit, shapes, 1, str(tmp_path / parts))
+            results.append({r.key: r.vec for r in table.collect()})
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+
+    def central(values: dict) -> dict:
+        dense = np.array([values[k] for k in sorted((k for k in values if k < 0), reverse=True)])
+        return {**{k: v.copy() for k, v in dense_layers(dense, shapes).items()}, "emb": np.array([values[k] for k in range(40)])}
+
+    params, moments, rule, model = central({r.key: r.vec for r in start.collect()}), {}, Adam(fit.lr), fit.model()
+    order = {r[0]: r[1] % fit.steps for r in data.select("Id", seeded_hash(fit.seed, "epoch", 1, data["Id"])).collect()}
+    for step in range(fit.steps):
+        part = [r for r in rows if order[r[0]] == step]
+        logits = model.forward(params, {}, {"dense": np.array([r[2] for r in part]), "sparse": np.array([r[3] for r in part])})
+        _, slope = bce_with_logits(logits, np.array([r[1] for r in part], float))
+        rule.step(params, model.backward(params, slope), moments)
+    for found in map(central, results):
+        for name, value in params.items():
+            np.testing.assert_allclose(found[name], value, rtol=1e-6, atol=1e-9)
+
+    scored = score_by_table(data.selectExpr("*", "'train' AS split"), table, fit, shapes).collect()
+    logits = model.forward(params, {}, {"dense": np.array([r[2] for r in rows]), "sparse": np.array([r[3] for r in rows])})
+    assert [r.prob for r in sorted(scored)] == pytest.approx((1 / (1 + np.exp(-logits))).tolist())
+
+
+def test_only_own_scratch_folders_are_deleted(spark, tmp_path):
+    with pytest.raises(ValueError):
+        discard_scratch(spark, str(tmp_path))
+    assert tmp_path.exists()
