@@ -8,7 +8,9 @@ needs, however many elements it has.
 
 Documents are sets of five-word shingles. Equal sets are merged first. Signatures are cut into bands; rows
 that share a band lie side by side after a range partitioning, and runs of them are joined by their strongest
-links only, never by all pairs. Every link is then checked on the whole shingle sets.
+links first. Every link is then checked on the whole shingle sets. That gathers most copies at the cost of a few
+links each. Rows that share a band but are still in different groups are then compared on the whole shingle sets,
+each with each, so that no pair with a common band is left out.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ BANDS = 20
 BAND_ROWS = 4
 # Signatures this far below the wanted similarity are still checked: four standard deviations at 80 coordinates.
 SLACK = 0.18
-RUN_ROWS = 1024  # rows of one band value that are compared with each other
+RUN_ROWS = 1024  # rows of one band value among which the strongest links are sought
+BLOCK_ROWS = 256  # rows of one band value that a task compares with as many others at a time
 
 _U = np.uint64
 
@@ -148,7 +151,11 @@ def _strongest_links(short: np.ndarray, least: float) -> Iterator[tuple[int, int
 
 
 def _link_runs(least: float):
-    """Links between rows of one band value; rows come sorted by it. A run overlaps the next one by half."""
+    """Links (a, b) between rows of one band value, and the members (key, a) of all values with several rows.
+
+    Rows come sorted by band value. A run overlaps the next one by half. The first and the last row are always
+    listed as members, since their value may go on in another partition.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def link(docs: list[int], short: list[bytes]) -> None:
@@ -157,25 +164,42 @@ def _link_runs(least: float):
                 for a, b in _strongest_links(table, least):
                     found.add((min(docs[a], docs[b]), max(docs[a], docs[b])))
 
+        def rows() -> Iterator[pa.RecordBatch]:
+            pairs, own = list(found), list(members)
+            found.clear()
+            members.clear()
+            columns = [[None] * len(pairs) + [m[0] for m in own], [p[0] for p in pairs] + [m[1] for m in own], [p[1] for p in pairs] + [None] * len(own)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "a", "b"])
+
         found: set[tuple[int, int]] = set()
-        last, docs, short, fresh = None, [], [], False
+        members: list[tuple[int, int]] = []
+        last, docs, short, fresh, listed = None, [], [], False, True
         for batch in batches:
             for key, doc, row in zip(*(batch.column(name).to_pylist() for name in ("key", "doc", "short"))):
                 if key != last:
                     if fresh:
                         link(docs, short)
+                    listed = last is None
                     last, docs, short = key, [], []
+                    if listed:
+                        members.append((key, doc))
+                else:
+                    if not listed:
+                        members.append((key, docs[-1]))
+                    members.append((key, doc))
+                    listed = True
                 docs.append(doc)
                 short.append(row)
                 fresh = True
                 if len(docs) == RUN_ROWS:
                     link(docs, short)
                     docs, short, fresh = docs[RUN_ROWS // 2 :], short[RUN_ROWS // 2 :], False
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-            found.clear()
+            yield from rows()
         if fresh:
             link(docs, short)
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        if not listed:
+            members.append((last, docs[-1]))
+        yield from rows()
 
     return run
 
@@ -193,13 +217,85 @@ def _check_links(similarity: float):
     return run
 
 
+def joined_groups(groups: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[bytes], similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of groups to join, since a ``left`` row of one and a ``right`` row of the other are similar enough.
+
+    Pairs that earlier ones already connect are left out.
+    """
+    groups, sizes = groups.copy(), np.array([len(s) // 4 for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    _, items = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True)
+    marks = np.zeros(items.max() + 1, np.int32)
+    for i in np.flatnonzero(left):
+        others = right & (groups != groups[i])
+        if others.any():
+            own = items[starts[i] : starts[i] + sizes[i]]
+            marks[own] = 1
+            both = np.add.reduceat(marks[items], starts)
+            marks[own] = 0
+            near = np.unique(groups[others & (both >= similarity * (sizes + sizes[i] - both))])
+            yield from ((int(group), int(groups[i])) for group in near)
+            groups[np.isin(groups, near)] = groups[i]
+
+
+def _join_blocks(similarity: float):
+    """Links between groups; rows come sorted by band value and block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> pa.RecordBatch:
+            groups, left, right, sets = zip(*rows)
+            found = list(joined_groups(np.array(groups), np.array(left), np.array(right), sets, similarity))
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+        last, rows = None, []
+        for batch in batches:
+            for key, block, *row in zip(*(batch.column(k).to_pylist() for k in range(6))):
+                if (key, block) != last and rows:
+                    yield links()
+                    rows = []
+                last = key, block
+                rows.append(row)
+        if rows:
+            yield links()
+
+    return run
+
+
+def _missed_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the groups of ``members`` (key, doc, group) that have similar rows with a common key.
+
+    The rows outside a key's largest group are compared with all its rows, in blocks that are dealt out to the
+    tasks. Keys with the same members are compared once.
+    """
+    prints = [F.bit_xor(F.xxhash64("doc", F.lit(k))).alias(f"p{k}") for k in (0, 1)]
+    parts = members.groupBy("key", "group").agg(F.count("*").alias("n"), *prints)
+    keys = parts.groupBy("key").agg(
+        F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("groups"), *(F.bit_xor(f"p{k}").alias(f"p{k}") for k in (0, 1))
+    )
+    once = keys.where("groups > 1").groupBy("n", "p0", "p1").agg(F.min("key").alias("key"), F.max("top").alias("top"))
+    sizes = once.select("key", F.col("top.group").alias("most"), F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).alias("high"), F.ceil(F.col("n") / BLOCK_ROWS).alias("wide"))
+    placed = members.join(sizes, "key").withColumns({
+        "outside": F.col("group") != F.col("most"), "row": F.pmod(F.xxhash64("doc", F.lit(2)), "high"), "column": F.pmod(F.xxhash64("doc", F.lit(3)), "wide")
+    })
+    # Block number row * wide + column: a row on the left goes to all columns, one on the right to all rows.
+    blocks = F.expr("""array_union(
+        transform(sequence(0L, high - 1), r -> r * wide + column),
+        if(outside, transform(sequence(0L, wide - 1), c -> row * wide + c), array()))""")
+    dealt = placed.withColumn("block", F.explode(blocks)).select(
+        "key", "block", "group", F.expr("outside AND block div wide = row").alias("left"), F.expr("block % wide = column").alias("right"), "doc"
+    )
+    full = dealt.join(sets, "doc").select("key", "block", "group", "left", "right", "shingles")
+    return map_batches(full.repartition("key", "block").sortWithinPartitions("key", "block"), _join_blocks(similarity), "a long, b long")
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """One row (doc_id, class_id) per document id; the class id is the smallest id of the class.
 
     Two documents are linked when the Jaccard similarity of their sets of ``words``-word shingles is at least
-    ``similarity``; classes are the connected groups. Documents without any word are alone in their class.
+    ``similarity``; classes are the connected groups. A link is only overlooked if its signatures have no band in
+    common: 3 in 100,000 at a similarity of 0.8, fewer above. Documents without any word are alone in their class.
     Rows with a null id are left out; repeated ids count once.
     """
     ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -209,14 +305,18 @@ def near_duplicate_classes(
     bands = map_batches(one_each.select("doc", "keys", "near", "short"), _band_rows, "key long, near int, doc long, short binary")
     order = ["key", "near", "doc"]
     runs = bands.repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = map_batches(runs, _link_runs(similarity - SLACK), "a long, b long").distinct()
-    sets = described.select("doc", "shingles")
-    left = pairs.join(sets.toDF("a", "x"), "a")
+    linked = staged(map_batches(runs, _link_runs(similarity - SLACK), "key long, a long, b long"), "runs")
+    members = linked.where("b IS NULL").select("key", F.col("a").alias("doc"))
+    sets = staged(described.select("doc", "shingles").join(members.select("doc").distinct(), "doc", "left_semi"), "sets")
+    left = linked.where("b IS NOT NULL").select("a", "b").distinct().join(sets.toDF("a", "x"), "a")
     full = left.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     links = staged(map_batches(full, _check_links(similarity), "a long, b long"), "links")
-    labels = component_labels(links)
+    groups = component_labels(links)
+    grouped = staged(members.join(groups, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("label", "doc").alias("group")), "groups")
+    joined = component_labels(staged(_missed_links(grouped, sets, similarity), "joined")).toDF("group", "joined")
     first = described.select("doc", "k1", "k2").join(copies, ["k1", "k2"]).select("doc", "first")
-    classed = first.join(labels, F.col("first") == F.col("node"), "left").select("doc", F.coalesce("label", "first").alias("class_id"))
+    classed = first.join(groups, F.col("first") == F.col("node"), "left").select("doc", F.coalesce("label", "first").alias("group"))
+    classed = classed.join(joined, "group", "left").select("doc", F.coalesce("joined", "group").alias("class_id"))
     return (
         ids.select("doc").distinct().join(classed.groupBy("doc").agg(F.min("class_id").alias("class_id")), "doc", "left")
         .select(F.col("doc").alias("doc_id"), F.coalesce("class_id", "doc").alias("class_id"))

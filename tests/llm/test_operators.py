@@ -122,6 +122,18 @@ def test_near_duplicate_classes_match_brute_force(spark, empty_docs):
     assert near_dedup.near_duplicate_classes(empty_docs).count() == 0
 
 
+@pytest.mark.parametrize("pages, common, own, shared", [(160, 300, 50, 18)])
+def test_copies_among_pages_of_one_template(spark, pages, common, own, shared):
+    """Pages of one template are too different for near copies; every tenth has a copy that is close enough."""
+    rng = random.Random(11)
+    template, tails = words(rng, common), [[f"w{i}x{k}" for k in range(own)] for i in range(pages)]
+    for i in range(0, pages // 2, 10):
+        tails[pages - 1 - i][:shared] = tails[i][:shared]
+    expected = {i: i for i in range(pages)} | {pages - 1 - i: i for i in range(0, pages // 2, 10)}
+    docs = spark.createDataFrame([(i, f"{template} {' '.join(tail)}") for i, tail in enumerate(tails)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == expected
+
+
 def test_tiling_finds_reordered_passages(spark, odd_docs):
     rng = random.Random(6)
     parts = [words(rng, 12) for _ in range(3)]
