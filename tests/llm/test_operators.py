@@ -122,7 +122,7 @@ def test_near_duplicate_classes_match_brute_force(spark, empty_docs):
     assert near_dedup.near_duplicate_classes(empty_docs).count() == 0
 
 
-@pytest.mark.parametrize("pages, common, own, shared", [(160, 300, 50, 18)])
+@pytest.mark.parametrize("pages, common, own, shared", [(160, 300, 50, 18), (3000, 30, 5, 2)])
 def test_copies_among_pages_of_one_template(spark, pages, common, own, shared):
     """Pages of one template are too different for near copies; every tenth has a copy that is close enough."""
     rng = random.Random(11)
