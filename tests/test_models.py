@@ -265,3 +265,30 @@ def test_sequence_fits_give_finite_histories(spark, data_root, tmp_out):
     for row in din + dien:
         assert all(math.isfinite(row[c]) for c in ("loss", "auc", "val_loss", "val_auc"))
     assert spark.read.parquet(f"{tmp_out}/din/test_scores").count() > 0
+
+
+def test_scoring_jobs_fit_as_long_as_the_fit_jobs(spark, data_root, tmp_out, monkeypatch):
+    import inspect
+
+    from rankline.plans import ctr_models, ncf_models
+    from rankline.streaming import jobs
+
+    class Reached(Exception):
+        pass
+
+    def caught(fit):
+        def run(*args, **kw):
+            call = inspect.signature(fit).bind(*args, **kw)
+            call.apply_defaults()
+            raise Reached(call.arguments["epochs"])
+
+        return run
+
+    default = {f: inspect.signature(f).parameters["epochs"].default for f in (ctr_models.fit_tabular, ncf_models.fit_ncf)}
+    expected = [default[ctr_models.fit_tabular]] * 2 + [default[ncf_models.fit_ncf]]
+    monkeypatch.setattr(ctr_models, "fit_tabular", caught(ctr_models.fit_tabular))
+    monkeypatch.setattr(ncf_models, "fit_ncf", caught(ncf_models.fit_ncf))
+    for k, job in enumerate((ctr_models.score_test, jobs.ctr_stream_scoring, ncf_models.evaluate_topk)):
+        with pytest.raises(Reached) as reached:
+            job(spark, os.path.join(data_root, "sf0.001"), f"{tmp_out}/{k}")
+        assert reached.value.args == (expected[k],)
