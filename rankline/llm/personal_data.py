@@ -34,10 +34,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 # What the loose generators propose: spelled-out addresses, and numbers of 7 digits or more in any grouping.
-_LOOSE = (
-    ("email", re.compile(r"[\w.+-]{1,64} ?(?:\(at\)|\[at\]|\{at\}| at ) ?[\w-]{1,64}(?: ?(?:\(dot\)|\[dot\]|\.| dot ) ?[\w-]{2,24}){1,4}", re.I)),
-    ("number", re.compile(r"(?<![\w.])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?!\w)")),
-)
+_AT = ("(at)", "[at]", "{at}", " at ")
+_AT_HOST = re.compile(r"(?:\(at\)|\[at\]|\{at\}| at ) ?[\w-]{1,64}(?: ?(?:\(dot\)|\[dot\]|\.| dot ) ?[\w-]{2,24}){1,4}", re.I)
+_NAME_BEFORE = re.compile(r"[\w.+-]{1,64} ?\Z")
+_NUMBER = re.compile(r"(?<![\w.])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?!\w)")
 _CUE = re.compile(r"(e-?mail|mail|contact|write)|(ip|host|server|addr)|(card|visa|pay|credit|iban)|(phone|call|tel|fax|mobile|cell)", re.I)
 
 
@@ -82,14 +82,26 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(out, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+def spelled_addresses(text: str) -> Iterator[Span]:
+    """Spans like ``name at host.com``, leftmost and non-overlapping; the rare part, mark and host, is sought first."""
+    end, host = 0, _AT_HOST.search(text)
+    while host:
+        low = max(end, host.start() - 65)
+        name = _NAME_BEFORE.search(text[low : host.start()])
+        if name:
+            end = host.end()
+            yield Span(low + name.start(), end, "email")
+        host = _AT_HOST.search(text, end if name else host.start() + 1)
+
+
 def proposals(text: str) -> list[Span]:
     """Spans of the loose generators; a number is proposed as every kind that its length allows."""
     out = []
     lower = text.lower()
-    if "at" in lower and "dot" in lower or "(at)" in lower or "[at]" in lower:
-        out += [Span(*m.span(), "email") for m in _LOOSE[0][1].finditer(text)]
+    if any(mark in lower for mark in _AT):
+        out += spelled_addresses(text)
     if _DIGIT.search(text):
-        for m in _LOOSE[1][1].finditer(text):
+        for m in _NUMBER.finditer(text):
             n = len(_DIGIT.findall(m[0]))
             out += [Span(*m.span(), kind) for kind, low, high in (("card", 13, 19), ("phone", 7, 15)) if low <= n <= high]
     return out
@@ -106,6 +118,7 @@ def span_features(text: str, span: Span) -> list[float]:
         KINDS.index(span.kind), len(own), len(digits), len(groups), max(map(len, groups), default=0), len(set(digits)), own.count("("), own.count("-"),
         own.count("."), own.count("/"), float(own[0] == "+"), float(bool(digits) and luhn(digits)), float("@" in own), float(KINDS.index(span.kind) + 1 in cues),
         float(bool(cues)), float(len(digits) > 1 and len(set(digits)) == 1),
+        own.count(" "), float(". " in own), float("[" in own or "{" in own),
     ]
 
 
@@ -161,8 +174,9 @@ def _rewritten(text: str, span: Span, rng: random.Random) -> str:
     """A find of the exact rules, written in a way that they don't match."""
     own = text[span.start : span.stop]
     if span.kind == "email":
-        at, dot = rng.choice([(" at ", " dot "), ("(at)", "."), (" [at] ", "[dot]"), (" at ", ".")])
-        return own.replace("@", at).replace(".", dot)
+        at, dot = rng.choice([(" at ", " dot "), ("(at)", "."), (" [at] ", "[dot]"), (" at ", "."), ("{at}", ".")])
+        name, host = own.split("@")
+        return name + at + host.replace(".", dot)
     if span.kind == "phone":
         digits = "".join(_DIGIT.findall(own))[-10:]
         return rng.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}"]).format(digits[:3], digits[3:6], digits[6:])

@@ -288,6 +288,19 @@ def test_personal_data_rules_and_learned_spans(spark, odd_docs):
     assert personal_data.personal_spans(odd_docs, model).count() == odd_docs.count()
 
 
+def test_spelled_out_addresses_are_found():
+    """Every way of writing an address is learned from plain ones, and told from sentences that only say "at"."""
+    rng = random.Random(17)
+    # Made-up addresses.
+    texts = [f"{words(rng, 8)} {words(rng, 1)}.{words(rng, 1)}@{words(rng, 1)}.{rng.choice(['com', 'org'])} {words(rng, 5)}" for _ in range(600)]
+    texts += [f"{words(rng, 6)} at {words(rng, 1)}. {words(rng, 6).capitalize()}" for _ in range(300)]
+    model = personal_data.fit_spans(texts)
+    for own in ("jo.doe at host.com", "jo.doe{at}host.com", "jo.doe(at)host.com", "jo.doe [at] host[dot]com", "jo.doe at host dot com"):
+        _, spans = personal_data.find_spans(f"abc def {own} gab had", model)
+        assert [(s.kind, s.start, s.stop) for s in spans] == [("email", 8, 8 + len(own))], own
+    assert personal_data.find_spans("they were at home. Then it rained", model) == ([], [])
+
+
 def test_digests_are_of_whole_texts(odd_docs):
     ranks = byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"])
     rows = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in odd_docs.collect()}
