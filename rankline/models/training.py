@@ -1,31 +1,32 @@
 """Distributed fitting and scoring of the NumPy models on Spark.
 
-One epoch is one round of local training:
-
-1. every sample gets a shard ``h(seed, epoch, key) mod S`` and an order
-   ``h(seed, epoch, key)``; rows are range-partitioned by shard and sorted;
-2. each task streams its shard's Arrow batches through mini-batch Adam,
-   starting from the broadcast parameters, and emits the parameter and
-   optimiser-moment changes (embedding tables: only the rows it touched);
-3. the changes are averaged over shards, weighted by rows (embedding rows
-   over the shards that touched them), to give the next parameters.
-
-Samples never reach the driver; only the parameters do, once per round.
-Shards, orders and dropout masks depend on (seed, epoch, shard) alone, so a
-fit is repeatable and a resumed fit continues exactly. Scoring is a forward
-pass per Arrow batch with dropout off.
+All parameters of a model are rows ``(key, values)`` of one table that stays on the executors. ``values`` holds
+a vector and its two Adam moments. An embedding's key comes from its id; the dense layers, cut into vectors of
+the same width, have negative keys. One epoch takes these steps, whatever the size of the data:
+
+1. Rows are dealt by a seeded hash into groups of ``local_steps`` mini-batches.
+2. Each group meets the vectors that its rows name, and goes through its mini-batches with Adam, on its own.
+3. Every parameter moves by the mean of its changes in the groups that used it. The sums are made on the
+   executors, and the next version of the table is written, which is also the epoch's checkpoint.
+
+Groups, their order and their dropout depend on the rows' keys, the seed and the epoch alone. So the number of
+partitions or executors changes no result beyond rounding, and a resumed fit goes on as if it had never stopped.
+The driver and the broadcasts only see the dense layers, whose size the model fixes.
 """
 
 from __future__ import annotations
 
 import json
 import pickle
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,193 +37,351 @@ from rankline.session import ship_package
 
 BatchFn = Callable[[pd.DataFrame], dict]
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("loss_sum", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("blob", T.BinaryType()),
-])
+INIT_RANGE = 0.017  # uniform values of this range have a standard deviation of 0.01
+SCORE_ROWS = 4096  # rows that are scored with one set of vectors
+MAX_TASKS = 4096
+PARAMETERS = "key long, values array<double>"
+CHANGES = "key long, source int, values array<double>, weight double"
 
 
-# Rows per shard when the shard count is chosen from the data size.
-ROWS_PER_SHARD = 100_000
-MAX_SHARDS = 4096
-
-
-@dataclass
+@dataclass(frozen=True)
 class FitSettings:
-    """Training settings; ``shards=None`` picks one shard per ``ROWS_PER_SHARD`` training rows."""
+    """Training settings; a group of rows trains alone for ``local_steps`` mini-batches of ``batch_size`` rows."""
 
     epochs: int = 10
     batch_size: int = 16
     lr: float = 0.001
-    shards: int | None = None
     seed: int = 42
-
-    def resolved(self, n_rows: int) -> "FitSettings":
-        if self.shards:
-            return self
-        shards = max(1, min(MAX_SHARDS, -(-n_rows // ROWS_PER_SHARD)))
-        return FitSettings(self.epochs, self.batch_size, self.lr, shards, self.seed)
+    local_steps: int = 512
 
 
 @dataclass
 class FitState:
-    """Parameters, frozen statistics and optimiser state of a model between rounds."""
+    """Parameters and frozen statistics of a model that one machine holds."""
 
     params: dict
     state: dict
     opt: dict = field(default_factory=dict)
 
 
-def _changes(before: dict, after: dict, touched: dict) -> dict:
-    """Changes of every array; embedding tables (keys in ``touched``) only on their touched rows."""
-    out = {}
-    for k, v in after.items():
-        if k == "t":
-            continue
-        table = k[:-2] if k.endswith((".m", ".v")) and k[:-2] in touched else k
-        if table in touched:
-            ids = touched[table]
-            old = before[k][ids] if k in before else 0.0
-            out[k] = (ids, v[ids] - old)
-        else:
-            out[k] = v - before[k] if k in before else v
-    return out
+class ParameterLayout:
+    """How a model's parameters lie in the table.
 
+    ``model.SPACES`` lists (input fields, embedding tables) whose ids are the same. The vectors that an id has in
+    the tables of its space stand side by side. Key ``id * spaces + space`` belongs to an embedding.
+    """
 
-def train_round(df: DataFrame, key: Sequence[str], model, fit: FitState, batch_fn: BatchFn,
-                label: str, settings: FitSettings, epoch: int) -> tuple[FitState, float]:
-    """One epoch of local training on every shard, merged into new parameters; returns them and the mean loss."""
-    spark = df.sparkSession
-    ship_package(spark)
-    shard = F.pmod(seeded_hash(settings.seed, f"shard-{epoch}", *[F.col(k) for k in key]),
-                   F.lit(settings.shards)).cast("int")
-    order = seeded_hash(settings.seed, f"order-{epoch}", *[F.col(k) for k in key])
-    staged = df.withColumns({"_shard": shard, "_order": order})
-    staged = staged.repartitionByRange(settings.shards, "_shard").sortWithinPartitions("_shard", "_order")
-    payload = spark.sparkContext.broadcast(pickle.dumps((model, fit)))
-    bsz, lr, seed = settings.batch_size, settings.lr, settings.seed
+    def __init__(self, model, seed: int):
+        layers, state = model.init(np.random.default_rng(seed))
+        self.seed = seed
+        self.spaces = [(fields, [(t, layers.pop(t).shape[1]) for t in tables if t in layers]) for fields, tables in model.SPACES]
+        self.width = max(sum(width for _, width in tables) for _, tables in self.spaces)
+        # Running figures take part like parameters without moments.
+        self.start = layers | {f"state {k}": v for k, v in state.items()} | {k: np.zeros(1) for k in ("steps", "rows", "loss")}
+        self.shapes = {k: v.shape for k, v in self.start.items()}
 
-    def run(batches):
-        mdl, start = pickle.loads(payload.value)
-        opt_rule = Adam(lr)
-        current, cur_state, cur_opt = None, None, None
-        touched: dict = {}
-        n_rows = steps = 0
-        loss_sum = 0.0
-        pending = None
-        this_shard = None
-
-        def flush():
-            delta = _changes({**start.params, **{k: v for k, v in start.opt.items() if k != "t"}},
-                             {**current, **{k: v for k, v in cur_opt.items() if k != "t"}},
-                             {t: np.unique(np.concatenate(ids)) for t, ids in touched.items()})
-            blob = pickle.dumps({"delta": delta, "state": cur_state, "t": cur_opt.get("t", 0)})
-            return pd.DataFrame({"shard": [this_shard], "n_rows": [n_rows], "loss_sum": [loss_sum],
-                                 "steps": [steps], "blob": [blob]})
+    def first_vectors(self, keys: np.ndarray) -> np.ndarray:
+        """The values that embeddings start with, by their keys alone."""
+        numbers = (keys[:, None] * self.width + np.arange(self.width)).astype(np.uint64) + np.uint64(self.seed * 0x9E3779B97F4A7C15 % 2**64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            numbers = (numbers ^ (numbers >> np.uint64(shift))) * np.uint64(factor)
+        values = (numbers >> np.uint64(11)).astype(float) / 2.0**52 - 1
+        return np.concatenate([values * INIT_RANGE, np.zeros((len(keys), 2 * self.width))], axis=1)
 
-        for pdf in batches:
-            for s_val, part in pdf.groupby("_shard", sort=False):
-                if this_shard is not None and s_val != this_shard:
-                    if pending is not None and len(pending):
-                        loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt, pending,
-                                                        batch_fn, label, rng, touched,
-                                                        loss_sum, n_rows, steps)
-                    yield flush()
-                    this_shard = None
-                if this_shard is None:
-                    this_shard = int(s_val)
-                    current = {k: v.copy() for k, v in start.params.items()}
-                    cur_state = {k: v.copy() for k, v in start.state.items()}
-                    cur_opt = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in start.opt.items()}
-                    touched = {}
-                    n_rows = steps = 0
-                    loss_sum = 0.0
-                    pending = None
-                    rng = np.random.default_rng([seed, epoch, this_shard])
-                combined = part if pending is None else pd.concat([pending, part], ignore_index=True)
-                full = len(combined) - len(combined) % bsz
-                for at in range(0, full, bsz):
-                    loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt,
-                                                    combined.iloc[at:at + bsz], batch_fn, label, rng, touched,
-                                                    loss_sum, n_rows, steps)
-                pending = combined.iloc[full:].reset_index(drop=True) if full < len(combined) else None
-        if this_shard is not None:
-            if pending is not None and len(pending):
-                loss_sum, n_rows, steps = _step(mdl, opt_rule, current, cur_state, cur_opt, pending,
-                                                batch_fn, label, rng, touched,
-                                                loss_sum, n_rows, steps)
-            yield flush()
-
-    rows = staged.mapInPandas(run, DELTA_SCHEMA).collect()
-    payload.unpersist()
-    rows = sorted(rows, key=lambda r: r["shard"])
-    merged = _merge(fit, rows)
-    total = sum(r["n_rows"] for r in rows)
-    return merged, (sum(r["loss_sum"] for r in rows) / total if total else float("nan"))
-
-
-def _step(mdl, opt_rule, params, state, opt, chunk, batch_fn, label, rng, touched, loss_sum, n_rows, steps):
-    batch = batch_fn(chunk)
-    y = chunk[label].to_numpy(dtype=float)
-    z = mdl.forward(params, state, batch, rng, train=True)
-    loss, dz = bce_with_logits(z, y)
-    grads = mdl.backward(params, dz)
-    for k, g in grads.items():
-        if k.endswith("@rows"):
-            touched.setdefault(k[:-5], []).append(np.concatenate(g[0]))
-    opt_rule.step(params, grads, opt)
-    return loss_sum + loss * len(chunk), n_rows + len(chunk), steps + 1
-
-
-def _merge(fit: FitState, rows) -> FitState:
-    """Average the shards' changes: dense arrays by rows, embedding rows over the shards that touched them."""
-    params = {k: v.copy() for k, v in fit.params.items()}
-    opt = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in fit.opt.items()}
-    total = sum(r["n_rows"] for r in rows)
-    if not total:
-        return fit
-    dense_sum: dict = {}
-    row_sum: dict = {}
-    row_hits: dict = {}
-    states = []
-    t_max = opt.get("t", 0)
-    for r in rows:
-        blob = pickle.loads(r["blob"])
-        w = r["n_rows"] / total
-        states.append((w, blob["state"]))
-        t_max = max(t_max, blob["t"])
-        for k, d in blob["delta"].items():
-            if isinstance(d, tuple):
-                ids, rows_d = d
-                row_sum.setdefault(k, []).append((ids, rows_d))
-                row_hits.setdefault(k, []).append(ids)
-            else:
-                dense_sum[k] = dense_sum.get(k, 0) + w * d
-    for k, d in dense_sum.items():
-        target = params if k in params else opt
-        base = target.get(k)
-        target[k] = (base if base is not None else 0) + d
-    for k, parts in row_sum.items():
-        target = params if k in params else opt
-        if k not in target:
-            table = k[:-2]
-            target[k] = np.zeros_like(params[table])
-        acc = np.zeros_like(target[k])
-        hits = np.zeros(len(acc))
-        for ids, d in parts:
-            acc[ids] += d
-            hits[ids] += 1
-        nz = hits > 0
-        target[k][nz] += acc[nz] / hits[nz][:, None]
-    state = {}
-    for w, s in states:
-        for k, v in s.items():
-            state[k] = state.get(k, 0) + w * v
-    opt["t"] = t_max
-    return FitState(params, state or fit.state, opt)
+    def rows_of(self, layers: dict[str, np.ndarray]) -> np.ndarray:
+        """Dense parameters one after another in rows of the table's width, with zeros at the end."""
+        flat = np.concatenate([np.ravel(layers[k]) for k in self.shapes])
+        return np.pad(flat, (0, -len(flat) % self.width)).reshape(-1, self.width)
+
+    def layers_of(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        flat, at, out = rows.ravel(), 0, {}
+        for name, shape in self.shapes.items():
+            size = int(np.prod(shape))
+            out[name] = flat[at : at + size].reshape(shape).copy()
+            at += size
+        return out
+
+    def keys(self, df: DataFrame) -> Column:
+        """The keys of all vectors that a row names."""
+
+        def of(name: str, space: int) -> Column:
+            ids = F.col(name) if isinstance(df.schema[name].dataType, T.ArrayType) else F.array(name)
+            return F.transform(F.filter(ids, lambda x: x.isNotNull()), lambda x: x.cast("long") * len(self.spaces) + space)
+
+        return F.array_distinct(F.concat(*[of(name, space) for space, (fields, _) in enumerate(self.spaces) for name in fields]))
+
+
+@dataclass
+class TableModel:
+    """A model whose parameters are the table at ``path``; without a path they have their first values.
+
+    ``model`` describes the layers; its own embedding tables stay as small as its class allows.
+    """
+
+    model: object
+    batch: BatchFn
+    settings: FitSettings = FitSettings()
+    path: str | None = None
+
+    def __post_init__(self):
+        self.layout = ParameterLayout(self.model, self.settings.seed)
+        self._dense = None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(PARAMETERS).parquet(self.path) if self.path else spark.createDataFrame([], PARAMETERS)
+
+    def dense(self, spark: SparkSession) -> tuple[dict, dict, dict]:
+        """Dense parameters and both their moments; read once."""
+        layout = self.layout
+        if not self.path:
+            zeros = {k: np.zeros(v.shape) for k, v in layout.start.items()}
+            return layout.start, zeros, zeros
+        if self._dense is None:
+            rows = self.table(spark).where("key < 0").toPandas().sort_values("key", ascending=False)
+            values = np.stack(rows["values"].to_numpy())
+            self._dense = tuple(layout.layers_of(values[:, k * layout.width : (k + 1) * layout.width]) for k in range(3))
+        return self._dense
+
+    def training_loss(self, spark: SparkSession) -> float:
+        """Mean loss of the last epoch's mini-batches."""
+        layers = self.dense(spark)[0]
+        return float(layers["loss"][0] / max(layers["rows"][0], 1e-9))
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_dense": None}
+
+
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each group, from rows sorted by ``group``."""
+    last, held = None, []
+    for batch in batches:
+        groups = batch.column(batch.schema.get_field_index("group")).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        for start, stop in zip(edges, edges[1:]):
+            if start == stop:
+                continue
+            if held and groups[start] != last:
+                yield last, pa.Table.from_batches(held)
+                held = []
+            last = int(groups[start])
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield last, pa.Table.from_batches(held)
+
+
+class _Group:
+    """One group's rows as model inputs, whose ids point into the vectors that came with them."""
+
+    def __init__(self, table: pa.Table, fit: TableModel):
+        layout = self.layout = fit.layout
+        given = table.filter(pc.is_valid(table["key"]))
+        self.rows = table.filter(pc.is_null(table["key"])).drop_columns(["group", "key", "values"]).to_pandas()
+        self.keys = np.unique(np.concatenate([*self.rows.pop("keys"), []]).astype(np.int64))
+        self.values = layout.first_vectors(self.keys)
+        if len(given):
+            self.values[np.searchsorted(self.keys, given["key"].to_numpy())] = given["values"].combine_chunks().flatten().to_numpy().reshape(len(given), -1)
+        self.inputs = fit.batch(self.rows)
+        self.places, n = [], len(layout.spaces)
+        for space, (fields, _) in enumerate(layout.spaces):
+            places = np.flatnonzero(self.keys % n == space)
+            self.places.append(places)
+            for name in fields:
+                # Padding has no vector of its own; the models leave it out by their masks.
+                self.inputs[name] = np.minimum(np.searchsorted(self.keys[places] // n, self.inputs[name]), max(len(places) - 1, 0))
+
+    def tables(self, part: int = 0) -> dict[str, np.ndarray]:
+        """Embedding tables of the named vectors (part 0) or of their moments (1 and 2)."""
+        out, width = {}, self.layout.width
+        for places, (_, tables) in zip(self.places, self.layout.spaces):
+            at = part * width
+            for name, size in tables:
+                out[name] = self.values[places, at : at + size] if len(places) else np.zeros((1, size))
+                at += size
+        return out
+
+    def take(self, places: np.ndarray) -> dict:
+        """The inputs of some rows; padded histories are cut to the longest of them."""
+        out = {k: v[places] for k, v in self.inputs.items()}
+        if "mask" in out:
+            longest = max(int(out["mask"].sum(axis=1).max(initial=0)), 1)
+            out |= {k: out[k][:, :longest] for k in ("hist", "mask")}
+        return out
+
+    def changed(self, tables: dict[str, np.ndarray], first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> np.ndarray:
+        """By how much the named vectors and moments now differ from what came."""
+        new = self.values.copy()
+        for part, source in enumerate((tables, first, second)):
+            for places, (_, own) in zip(self.places, self.layout.spaces):
+                at = part * self.layout.width
+                for name, size in own:
+                    if len(places):
+                        new[places, at : at + size] = source[name]
+                    at += size
+        return new - self.values
+
+
+def _train_group(group: _Group, fit: TableModel, dense: tuple[dict, dict, dict], label: str, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Changes of the group's vectors and of the dense rows after one pass over the group."""
+    settings, layout = fit.settings, fit.layout
+    layers, *moments = ({k: v.copy() for k, v in part.items()} for part in dense)
+    state = {k[6:]: v for k, v in layers.items() if k.startswith("state ")}
+    params = {k: v for k, v in layers.items() if k not in ("steps", "rows", "loss") and not k.startswith("state ")}
+    opt = {"t": float(layers["steps"][0])}
+    for name, part in zip(("m", "v"), moments):
+        opt |= {f"{k}.{name}": part[k] for k in params}
+    params |= group.tables()
+    for part, name in ((1, "m"), (2, "v")):
+        opt |= {f"{k}.{name}": v for k, v in group.tables(part).items()}
+    labels = group.rows[label].to_numpy(float)
+    order = np.arange(len(labels))
+    if "mask" in group.inputs:  # rows with histories of similar length share a batch
+        order = np.argsort(group.inputs["mask"].sum(axis=1), kind="stable")
+    batches = [order[at : at + settings.batch_size] for at in range(0, len(order), settings.batch_size)]
+    rule, loss = Adam(settings.lr), 0.0
+    for at in rng.permutation(len(batches)) if "mask" in group.inputs else range(len(batches)):
+        rows = batches[at]
+        logits = fit.model.forward(params, state, group.take(rows), rng, train=True)
+        mean, slope = bce_with_logits(logits, labels[rows])
+        rule.step(params, fit.model.backward(params, slope), opt)
+        loss += mean * len(rows)
+    after = {k: params[k] for k in layers if k in params} | {f"state {k}": v for k, v in state.items()}
+    after |= {"steps": np.array([opt["t"]]), "rows": np.array([len(labels)]), "loss": np.array([loss])}
+    blank = {k: np.zeros(v.shape) for k, v in layers.items()}
+    parts = [after, *(blank | {k: opt[f"{k}.{name}"] for k in layers if k in params} for name in ("m", "v"))]
+    moved = group.changed(params, *({k: opt[f"{k}.{name}"] for k in group.tables()} for name in ("m", "v")))
+    return moved, np.concatenate([layout.rows_of(new) - layout.rows_of(old) for new, old in zip(parts, dense)], axis=1)
+
+
+def _rows(keys: np.ndarray, values: np.ndarray, **more) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+    columns = {"key": pa.array(keys, pa.int64()), **more, "values": lists}
+    order = ["key", "source", "values", "weight"] if more else ["key", "values"]
+    return pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
+
+
+def _with_vectors(rows: DataFrame, fit: TableModel, groups: int, order: Column) -> DataFrame:
+    """``rows`` and the vectors that they name, side by side in groups; each group is whole in one partition."""
+    rows = rows.withColumn("_order", order).withColumns({"group": F.pmod("_order", F.lit(groups)).cast("int"), "keys": fit.layout.keys(rows)})
+    both = rows.withColumns({"key": F.lit(None).cast("long"), "values": F.lit(None).cast("array<double>")})
+    if fit.path:
+        named = rows.select("group", F.explode("keys").alias("key")).distinct()
+        both = both.unionByName(named.join(fit.table(rows.sparkSession), "key"), allowMissingColumns=True)
+    return both.repartitionById(min(groups, MAX_TASKS), F.col("group")).sortWithinPartitions("group", "_order").drop("_order")
+
+
+def _merge(layout: ParameterLayout):
+    """Old values and changes, sorted by key, to new values."""
+    width = 3 * layout.width
+
+    def finished(keys: np.ndarray, old: np.ndarray, known: np.ndarray, moved: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+        fresh = np.flatnonzero(~known & (keys >= 0))
+        old[fresh] = layout.first_vectors(keys[fresh])
+        return _rows(keys, old + moved / np.maximum(weight, 1)[:, None])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # sums of the last key, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, weights = batch.column(0).to_numpy(), batch.column(3).to_numpy()
+            values = batch.column(2).flatten().to_numpy().reshape(-1, width)
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            is_old = weights == 0
+            sums = [keys[starts], np.add.reduceat(values * is_old[:, None], starts), np.logical_or.reduceat(is_old, starts),
+                    np.add.reduceat(values * ~is_old[:, None], starts), np.add.reduceat(weights, starts)]
+            if held is not None:
+                if held[0][0] == keys[0]:
+                    for mine, before in zip(sums[1:], held[1:]):
+                        mine[0] = mine[0] | before[0] if mine.dtype == bool else before[0] + mine[0]
+                else:
+                    yield finished(*held)
+            yield finished(*(part[:-1] for part in sums))
+            held = [part[-1:] for part in sums]
+        if held is not None:
+            yield finished(*held)
+
+    return run
+
+
+def train_epoch(train: DataFrame, key: Sequence[str], label: str, fit: TableModel, epoch: int, n_rows: int, path: str) -> TableModel:
+    """One pass over the ``n_rows`` rows of ``train``; the new parameters are written to the new folder ``path``."""
+    spark, settings, layout = train.sparkSession, fit.settings, fit.layout
+    ship_package(spark)
+    groups = max(-(-n_rows // (settings.batch_size * settings.local_steps)), 1)
+    dense = fit.dense(spark)
+    sent = spark.sparkContext.broadcast(pickle.dumps((fit, dense)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit, dense = pickle.loads(sent.value)
+        total, trained, first = 0, 0, 0
+        for number, table in _by_group(batches):
+            group = _Group(table, fit)
+            moved, layers = _train_group(group, fit, dense, label, np.random.default_rng([settings.seed, epoch, number]))
+            first = number if not trained else first
+            total, trained = total + layers, trained + 1
+            yield _rows(group.keys, moved, source=pa.array(np.full(len(moved), number, np.int32)), weight=pa.array(np.ones(len(moved))))
+        if trained:
+            yield _rows(-1 - np.arange(len(total)), total, source=pa.array(np.full(len(total), first, np.int32)), weight=pa.array(np.full(len(total), float(trained))))
+
+    order = seeded_hash(settings.seed, f"order-{epoch}", *[F.col(k) for k in key])
+    columns = [c for c in train.columns if c in {label, "dense"} or any(c in fields for fields, _ in layout.spaces)]
+    changes = _with_vectors(train.select(*key, *[c for c in columns if c not in key]), fit, groups, order).mapInArrow(run, CHANGES)
+    if fit.path:
+        old = fit.table(spark)
+    else:
+        start = np.concatenate([layout.rows_of(part) for part in dense], axis=1)
+        old = spark.createDataFrame([(-1 - n, row.tolist()) for n, row in enumerate(start)], PARAMETERS)
+    both = old.select("key", F.lit(-1).alias("source"), "values", F.lit(0.0).alias("weight")).unionByName(changes)
+    both.repartition("key").sortWithinPartitions("key", "source").mapInArrow(_merge(layout), PARAMETERS).write.parquet(path)
+    return TableModel(fit.model, fit.batch, settings, path)
+
+
+def with_vectors(named: DataFrame, fit: TableModel) -> DataFrame:
+    """``named`` (key and other columns) with each key's embedding as ``vector``; keys that no epoch changed have their first values."""
+    layout, others = fit.layout, [c for c in named.columns if c != "key"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values = batch.column(0).to_numpy(), batch.column(1)
+            out = layout.first_vectors(keys)
+            found = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
+            out[found] = values.drop_null().flatten().to_numpy().reshape(len(found), 3 * layout.width)
+            vectors = _rows(keys, np.ascontiguousarray(out[:, : layout.width])).column(1)
+            yield pa.RecordBatch.from_arrays([vectors, *batch.columns[2:]], names=["vector", *others])
+
+    ship_package(named.sparkSession)
+    schema = T.StructType([T.StructField("vector", T.ArrayType(T.DoubleType())), *(named.schema[c] for c in others)])
+    return named.join(fit.table(named.sparkSession), "key", "left").select("key", "values", *others).mapInArrow(run, schema)
+
+
+def score_by_table(df: DataFrame, fit: TableModel, key: Sequence[str], keep: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The columns ``keep`` of every row with its ``logit`` and ``prob``, with dropout off and frozen statistics.
+
+    Rows are scored in groups by their ``key``, each with the vectors that it names.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    groups = max(-(-(df.count() if n_rows is None else n_rows) // SCORE_ROWS), 1)
+    sent = spark.sparkContext.broadcast(pickle.dumps((fit, fit.dense(spark)[0])))
+    schema = T.StructType([*(df.schema[c] for c in keep), T.StructField("logit", T.DoubleType()), T.StructField("prob", T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit, layers = pickle.loads(sent.value)
+        state = {k[6:]: v for k, v in layers.items() if k.startswith("state ")}
+        for _, table in _by_group(batches):
+            group = _Group(table, fit)
+            params, logits = layers | group.tables(), []
+            for at in range(0, len(group.rows), 1024):
+                logits.append(fit.model.forward(params, state, group.take(np.arange(at, min(at + 1024, len(group.rows)))), None, train=False))
+            rows = table.filter(pc.is_null(table["key"])).select(list(keep))
+            both = np.concatenate([*logits, []])
+            for column, values in (("logit", both), ("prob", sigmoid(both))):
+                rows = rows.append_column(column, pa.array(values, pa.float64()))
+            yield from rows.to_batches()
+
+    inputs = [c for c in df.columns if c == "dense" or any(c in fields for fields, _ in fit.layout.spaces)]
+    rows = df.select(*dict.fromkeys([*key, *keep, *inputs]))
+    return _with_vectors(rows, fit, groups, seeded_hash(fit.settings.seed, "score", *[F.col(k) for k in key])).mapInArrow(run, schema)
 
 
 def log_loss_column(p, y):
@@ -232,7 +391,7 @@ def log_loss_column(p, y):
 
 def score(df: DataFrame, model, fit: FitState, batch_fn: BatchFn, keep: Sequence[str],
           chunk: int = 4096) -> DataFrame:
-    """Add ``logit`` and ``prob`` to every row with a forward pass (dropout off, frozen statistics)."""
+    """Add ``logit`` and ``prob`` to every row with the parameters of ``fit``, which every executor gets whole."""
     spark = df.sparkSession
     ship_package(spark)
     payload = spark.sparkContext.broadcast(pickle.dumps((model, fit)))
@@ -272,46 +431,31 @@ def evaluate(scored: DataFrame, label: str, group: str | None = None) -> dict:
 
 # ------------------------------------------------------------------ checkpoints
 
-CHECKPOINT_SCHEMA = T.StructType([
-    T.StructField("part", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("shape", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.BinaryType()),
-])
 COMPLETE = "_COMPLETE"
 
 
-def save_checkpoint(spark: SparkSession, path: str, model, fit: FitState, meta: dict) -> None:
-    """Store parameters, statistics and optimiser state as one Parquet table, then mark it complete."""
-    rows = []
-    for part, tensors in (("param", fit.params), ("state", fit.state), ("opt", fit.opt)):
-        for name, v in tensors.items():
-            arr = np.asarray(v, dtype=float)
-            rows.append((part, name, list(arr.shape), bytearray(arr.astype("<f8").tobytes())))
-    spark.createDataFrame(rows, CHECKPOINT_SCHEMA).write.parquet(f"{path}/tensors")
-    config = {"model": model.config(), "class": type(model).__name__, **meta}
-    spark.createDataFrame([(json.dumps(config),)], "config string").write.parquet(f"{path}/config")
+def save_checkpoint(spark: SparkSession, folder: str, fit: TableModel, meta: dict) -> None:
+    """Store what describes the model beside its parameters (already in ``folder``), then mark the checkpoint complete."""
+    config = {"model": fit.model.config(), "settings": asdict(fit.settings), **meta}
+    spark.createDataFrame([(json.dumps(config),)], "config string").write.parquet(f"{folder}/config")
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
-def checkpoint_complete(spark: SparkSession, path: str) -> bool:
+def checkpoint_complete(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
-def load_checkpoint(spark: SparkSession, path: str) -> tuple[dict, FitState]:
-    """Config and state of a complete checkpoint; a partial one is refused."""
-    if not checkpoint_complete(spark, path):
-        raise RuntimeError(f"checkpoint {path} is missing or partial")
-    config = json.loads(spark.read.parquet(f"{path}/config").first()["config"])
-    fit = FitState({}, {}, {})
-    for r in spark.read.parquet(f"{path}/tensors").collect():
-        arr = np.frombuffer(bytes(r["values"]), dtype="<f8").reshape(r["shape"]).copy()
-        if r["part"] == "opt" and r["name"] == "t":
-            fit.opt["t"] = int(arr)
-            continue
-        getattr(fit, {"param": "params", "state": "state", "opt": "opt"}[r["part"]])[r["name"]] = arr
-    return config, fit
+def load_checkpoint(spark: SparkSession, folder: str, make: Callable[[dict], object], batch: BatchFn) -> tuple[dict, TableModel]:
+    """Config and model of a complete checkpoint, with ``make`` building the model from its config; a partial one is refused."""
+    if not checkpoint_complete(spark, folder):
+        raise RuntimeError(f"checkpoint {folder} is missing or partial")
+    config = json.loads(spark.read.parquet(f"{folder}/config").first()["config"])
+    return config, TableModel(make(config["model"]), batch, FitSettings(**config["settings"]), f"{folder}/parameters")
+
+
+def epoch_folder(folder: str, epoch: int) -> str:
+    return f"{folder}/checkpoints/epoch={epoch:04d}"
