@@ -1,10 +1,13 @@
 """Words and word shingles as 64-bit hashes, for whole batches of texts at once.
 
-A word is a run of ASCII letters and digits and of any characters beyond ASCII; case doesn't count.
+A word is a run of letters, digits and marks; case doesn't count. In scripts that write no spaces between words,
+every character is a word. Punctuation, symbols and spaces of all scripts part words.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +16,23 @@ from rankline.llm.frames import text_bytes
 
 SHINGLE_WORDS = 5
 
+# Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
+
 _U = np.uint64
-# Bytes of words as they are, all others as 0.
-_LETTERS = np.array([c if c >= 128 or chr(c).isalnum() else 0 for c in range(256)], np.uint8)
+_APART, _JOINED, _ALONE = 0, 1, 2
+_PLANES = 0x20000  # characters beyond the first two planes are Chinese
+
+
+def _kinds() -> np.ndarray:
+    """How each character takes part in words."""
+    kinds = np.array([_JOINED if unicodedata.category(chr(c))[0] in "LMN" else _APART for c in range(_PLANES)] + [_ALONE], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1][kinds[first : last + 1] == _JOINED] = _ALONE
+    return kinds
+
+
+_KINDS = _kinds()
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -27,27 +44,32 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x
 
 
-# A word's hash sums one random value per byte, each multiplied by an odd number that depends on its place.
-_VALUES = mix(np.arange(256, dtype=_U), 1)
-_VALUES[0] = 0
+# A word's hash sums one random value per character, each multiplied by an odd number that depends on its place.
+_VALUES = np.where(_KINDS == _APART, _U(0), mix(np.arange(_PLANES + 1, dtype=_U), 1))
 _PLACES = mix(np.arange(4096, dtype=_U), 2) | _U(1)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the offsets at which each text's words start."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
-    letters = _LETTERS[data]
-    inside = letters != 0
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    starts[edges] = inside[edges]
+    texts = pc.utf8_lower(texts)
+    data, _ = text_bytes(texts)
+    letters = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    common = np.minimum(letters, _PLANES)
+    kinds = _KINDS[common]
+    joined = kinds == _JOINED
+    starts = kinds != _APART
+    starts[1:] &= ~(joined[1:] & joined[:-1])
+    edges = offsets[:-1][offsets[:-1] < len(letters)]
+    starts[edges] = kinds[edges] != _APART
     begins = np.flatnonzero(starts)
     if not len(begins):
         return np.zeros(0, _U), np.zeros(len(texts) + 1, np.int64)
-    place = np.arange(len(data), dtype=np.int64)
-    place[begins[0] :] -= np.repeat(begins, np.diff(np.append(begins, len(data))))
-    hashes = np.add.reduceat(_VALUES[letters] * _PLACES[place & 4095], begins)
+    place = np.arange(len(letters), dtype=np.int32)
+    place[begins[0] :] -= np.repeat(begins.astype(np.int32), np.diff(np.append(begins, len(letters))))
+    values, rare = _VALUES[common], np.flatnonzero(letters > _PLANES)
+    values[rare] = mix(letters[rare].astype(_U), 1)
+    hashes = np.add.reduceat(values * _PLACES[place & 4095], begins)
     return mix(hashes), np.searchsorted(begins, offsets)
 
 

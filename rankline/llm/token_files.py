@@ -2,13 +2,14 @@
 
 Documents are range-partitioned by id, so that files, and the ids in them, follow the order of the documents.
 A file holds segments of whole documents. A segment's ids are coded in blocks (see ``range_coder``), each with
-its own checksum, next to the ids and lengths of its documents; any segment can be read alone.
+its own checksum, next to their frequencies and the ids and lengths of its documents; any segment can be read alone.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,10 @@ from rankline.session import scratch_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_IDS = 2_000_000
-MAX_WORDS = 200_000
+MAX_WORDS = 120_000  # words whose ids are remembered; as many older ones are kept while they come again
+NEW_WORDS = 2_000  # words that the tokenizer gets at a time
 
-_SEGMENTS = "file int, start long, docs array<long>, lengths array<int>, blocks array<binary>, sums array<long>"
+_SEGMENTS = "file int, start long, docs array<long>, lengths array<int>, shares binary, blocks array<binary>, sums array<long>"
 
 
 # How the tokenizer parts lower-case text of Latin-1 characters, with runs of digits left whole.
@@ -52,14 +54,41 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self.last[number] = token.endswith("</w>")
 
     def learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self]
-        if len(self) + len(new) > MAX_WORDS:
+        """Make sure that all ``words`` are known until the next call."""
+        if len(self) > MAX_WORDS:
+            self.older = dict(self)
             self.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, np.uint16).tobytes()
+        new = []
+        for word in words - self.keys():
+            if (ids := self.older.pop(word, None)) is None:
+                new.append(word)
+            else:
+                self[word] = ids
+        plain = [word for word in new if word.isalpha()]
+        for at in range(0, len(plain), NEW_WORDS):
+            self.learn_plain(plain[at : at + NEW_WORDS])
+        other = [word for word in new if word not in self]
+        for at in range(0, len(other), NEW_WORDS):
+            part = other[at : at + NEW_WORDS]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = array("H", found.ids).tobytes()
+
+    def learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which is faster; the last token of each word shows where it ends."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint16)
+        ends = (np.flatnonzero(self.last[ids]) + 1) * 2
+        if len(ends) == len(words):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self[word] = packed[start:end]
+                start = end
 
 
 _KNOWN: dict[int, _WordIds] = {}
@@ -77,10 +106,10 @@ def _write(definition_sent, key: int, end_id: int):
         size = 0
 
         def segment() -> pa.RecordBatch:
-            blocks, sums = encode_blocks(np.frombuffer(b"".join(parts), np.uint16))
-            row = ([file], [start], [docs], [[len(p) // 2 for p in parts]], [blocks], [sums])
-            kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(row, kinds)], names=["file", "start", "docs", "lengths", "blocks", "sums"])
+            shares, blocks, sums = encode_blocks(np.frombuffer(b"".join(parts), np.uint16))
+            row = ([file], [start], [docs], [[len(p) // 2 for p in parts]], [shares], [blocks], [sums])
+            kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(row, kinds)], names=["file", "start", "docs", "lengths", "shares", "blocks", "sums"])
 
         for batch in batches:
             for part in text_slices(batch, 1):
@@ -114,8 +143,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            start, docs, lengths, blocks, sums = (batch.column(k)[row].as_py() for k in range(1, 6))
-            ids = decode_blocks(blocks, sums, sum(lengths)).astype("<u4")
+            start, docs, lengths, shares, blocks, sums = (batch.column(k)[row].as_py() for k in range(1, 7))
+            ids = decode_blocks(shares, blocks, sums, sum(lengths)).astype("<u4")
             ends = np.cumsum(lengths)
             texts = [ids[stop - n : stop].tobytes() for stop, n in zip(ends.tolist(), lengths)]
             yield pa.RecordBatch.from_arrays(

@@ -10,10 +10,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rankline.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, nearest, personal_data, range_coder, token_files, toxicity
+from rankline.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, nearest, personal_data, range_coder, shingles, token_files, toxicity
 
 DOCS = "doc_id long, text string, lang string, keep string"
 
@@ -178,17 +179,62 @@ def test_languages_of_held_out_texts(spark):
 
 def test_range_coder_round_trips_and_notices_damage():
     rng = np.random.default_rng(9)
-    for n in (0, 1, 2047, 2048, 2049, 9000):
+    for n in (0, 1, 1023, 1024, 1025, 9000):
         for ids in (rng.integers(0, 65_535, n), np.zeros(n), rng.zipf(1.4, n) % 49_000, np.resize([5, 9, 3, 1000], n)):
             ids = ids.astype(np.uint16)
-            blocks, sums = range_coder.encode_blocks(ids)
-            assert (range_coder.decode_blocks(blocks, sums, n) == ids).all()
+            shares, blocks, sums = range_coder.encode_blocks(ids)
+            assert (range_coder.decode_blocks(shares, blocks, sums, n) == ids).all()
     damaged = [bytes([blocks[0][0] ^ 1]) + blocks[0][1:], *blocks[1:]]
     with pytest.raises(ValueError):
-        range_coder.decode_blocks(damaged, sums, n)
+        range_coder.decode_blocks(shares, damaged, sums, n)
     assert sum(map(len, blocks)) < n / 2  # a repeating stream shrinks
 
 
+def test_coded_corpus_is_smaller_than_zlib(data_root):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        known = token_files._WordIds(file.read())
+    texts = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    words = [token_files.split_words(text or "") for text in texts]
+    known.learn(set().union(*words))
+    ids = np.frombuffer(b"".join(known[word] for text in words for word in text), np.uint16)
+    shares, blocks, _ = range_coder.encode_blocks(ids)
+    assert len(shares) + sum(map(len, blocks)) < len(zlib.compress(ids.tobytes(), 1))
+
+
+def test_words_are_encoded_alone_as_in_their_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        known = token_files._WordIds(file.read())
+    rng = random.Random(3)
+    parts = ["aab", "theinr", "0123²", " \n\t\x85\x1c", "éüñÄßµªº", "=-'s!", "日本", ["'re", "'LL", "  ", "e\u0301"], ["<|endoftext|>"]]
+    for _ in range(3000):
+        text = "".join(rng.choice(rng.choice(parts)) for _ in range(rng.randrange(25)))
+        words = token_files.split_words(text)
+        known.learn(set(words))
+        ids = np.frombuffer(b"".join(known[word] for word in words), np.uint16).tolist()
+        assert ids == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_of_all_scripts(spark):
+    hashes, offsets = shingles.word_hashes(pa.array(["“Don’t” — stop\u00a0now…", "don't, STOP now", None, "", "日本語。 ไทย ab", "日", "語ab"]))
+    words = [hashes[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    assert words[0] == words[1] and len(words[0]) == 4
+    assert [len(w) for w in words[2:]] == [0, 0, 7, 1, 2]
+    assert words[5] == words[4][:1] and words[6] == [words[4][2], words[4][6]]
+
+
+def test_passages_without_spaces_are_found(spark):
+    rng = random.Random(12)
+    passage = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(120)) + "。"
+    item = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    other = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300))
+    docs = spark.createDataFrame([(1, other + passage + other[:50]), (2, other), (3, other.replace(other[9], "，"))], "doc_id long, text string")
+    assert [r.doc_id for r in decontaminate.benchmark_overlaps(docs, item).collect()] == [1]
+    quoted = words(rng, 80)
+    pair = spark.createDataFrame([(7, f'"{quoted}"'), (8, f"“{quoted}”"), (9, words(rng, 80))], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs.union(pair)).collect()}
+    assert classes == {1: 1, 2: 2, 3: 2, 7: 7, 8: 7, 9: 9}
+
+
 def test_token_files_read_back(spark, odd_docs, tmp_out):
     from tokenizers import Tokenizer
 
