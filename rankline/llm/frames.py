@@ -25,14 +25,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage_table(df, f"llm-{name}")
 
 
-def free_name(df: DataFrame, base: str) -> str:
-    """``base``, lengthened until ``df`` has no column of that name in any case."""
-    taken = {c.lower() for c in df.columns}
-    while base.lower() in taken:
-        base += "_"
-    return base
-
-
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable on the executors."""
     ship_package(df.sparkSession)
