@@ -20,7 +20,6 @@ import json
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 import numpy as np
 import pandas as pd

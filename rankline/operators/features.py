@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankline.operators.ordering import dense_ids
 from rankline.session import BROADCAST_ROW_LIMIT
@@ -116,11 +115,14 @@ def fit_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def standardize(df: DataFrame, moments: DataFrame, cols: Sequence[str], eps: float = 1e-5,
                 scale: float = 1.0, shift: float = 0.0) -> DataFrame:
-    """Batch normalisation at inference: scale (x - mean) / sqrt(var_pop + eps) + shift."""
+    """Batch normalisation at inference: scale (x - mean) / sqrt(var_pop + eps) + shift; NULL for a column without values."""
     stats = {r["field"]: (r["n"], r["sum"], r["sumsq"]) for r in moments.collect()}
     exprs = {}
     for c in cols:
-        n, s, ss = stats[c]
+        n, s, ss = stats.get(c, (0, None, None))
+        if s is None:
+            exprs[c] = F.lit(None).cast("double")
+            continue
         mean = s / n
         var = max(ss / n - mean * mean, 0.0)
         exprs[c] = F.lit(scale) * (F.col(c) - F.lit(mean)) / F.lit(math.sqrt(var + eps)) + F.lit(shift)
@@ -163,15 +165,6 @@ class ClickEncoding:
         return apply_vocabulary(scaled, self.vocab, sparse, key)
 
 
-def fit_click_encoding(df: DataFrame, dense: Sequence[str], sparse: Sequence[str]) -> ClickEncoding:
-    """Fit vocabularies and bounds on ``df`` after filling missing values."""
-    filled = fill_missing(df, dense, sparse)
-    return ClickEncoding(fit_vocabulary(filled, sparse), fit_bounds(filled, dense))
-
-
-EMPTY_SCHEMA = T.StructType([])
-
-
 def select_features(df: DataFrame, dense: Sequence[str] | str, sparse: Sequence[str] | str,
                     label: str | None = None, key: str | None = None) -> DataFrame:
     """Pick the key, numeric, categorical and label columns, by list or by name prefix.

@@ -25,7 +25,7 @@ from rankline.operators.metrics import logit_loss
 from rankline.operators.sampling import seen_counts
 from rankline.plans.ncf_models import epoch_samples
 from rankline.plans.outputs import output_dir, write_table
-from rankline.plans.ratings import known_pairs
+from rankline.plans.ratings import catalog_size, known_pairs
 from rankline.session import stage_table
 from rankline.sources.readers import read_table
 
@@ -91,7 +91,7 @@ def fit_sync(spark: SparkSession, base: str, out: str | None = None, dim: int =
     folder = output_dir(spark, out, "gmf-sync")
     ratings = known_pairs(read_table(spark, base, "ratings"))
     positives = stage_table(ratings.select("user", "item").distinct(), "sync-positives")
-    n_items = ratings.agg(F.max("item")).first()[0] + 1
+    n_items = catalog_size(ratings)
     counts = seen_counts(positives, "user")
     samples = stage_table(epoch_samples(positives, positives, counts, n_items, 4, seed, 0).select("user", "item", "label"),
                           "sync-samples")

@@ -20,6 +20,12 @@ def known_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.filter(F.col("user").isNotNull() & F.col("item").isNotNull())
 
 
+def catalog_size(pairs: DataFrame) -> int:
+    """How many items the id range from 0 to the largest item holds; 0 without rows."""
+    top = pairs.agg(F.max("item")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def rating_id_space(spark: SparkSession, base: str) -> DataFrame:
     """Sizes of the user and item id ranges (max + 1) and their distinct counts."""
     return id_space(known_pairs(read_table(spark, base, "ratings")), ["user", "item"])
@@ -86,7 +92,7 @@ def train_samples(spark: SparkSession, base: str, k: int = 4, seed: int = 42, ep
     seeded by (seed, epoch, row content, copy number, draw number).
     """
     ratings = known_pairs(read_table(spark, base, "ratings"))
-    n_items = ratings.agg(F.max("item")).first()[0] + 1
+    n_items = catalog_size(ratings)
     seen = ratings.select("user", "item").distinct()
     positives = _occurrences(ratings)
     counts = seen_counts(seen, "user")
@@ -118,7 +124,7 @@ def holdout_candidates(spark: SparkSession, base: str, out: str | None = None, s
     candidate text lines; returns one row per list item.
     """
     ratings = known_pairs(read_table(spark, base, "ratings"))
-    n_items = ratings.agg(F.max("item")).first()[0] + 1
+    n_items = catalog_size(ratings)
     pairs = ratings.groupBy("user", "item").agg(F.min("ts").alias("ts"))
     latest = F.max(F.struct(F.col("ts").isNotNull().alias("_has"), F.col("ts"), F.col("item")))
     per_user = pairs.groupBy("user").agg(latest.alias("_last"), F.count(F.lit(1)).alias("_m"))

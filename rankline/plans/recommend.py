@@ -3,6 +3,9 @@
 Users are ranked against the catalog block by block. A block holds a bounded number of item vectors, which every
 task gets as a broadcast; each user keeps the best unseen items of a block, and the best of all blocks win. No
 user-item pair beyond these is ever a row.
+
+A score is at most the product of both vectors' lengths. So a block's items are tried from the longest vector to the
+shortest, and a user drops out once no later item can reach the last place of the user's list.
 """
 
 from __future__ import annotations
@@ -24,34 +27,57 @@ from rankline.sources.readers import read_table, split_interactions
 
 BLOCK_ITEMS = 250_000
 SCORES_AT_ONCE = 4_000_000
+USERS_AT_ONCE = 1024
+FIRST_ITEMS = 256  # items that are tried before the first look at who is done
+
 
+def best_items(users: np.ndarray, seen: list, items: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` highest inner products of every user with unseen items, ties by smaller item, and how many were computed.
 
-def best_unseen(scores: np.ndarray, items: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest finite scores, ties by smaller item."""
-    places = np.flatnonzero(scores > -np.inf)
-    if len(places) > k:
-        bar = np.partition(scores[places], len(places) - k)[len(places) - k]
-        places = places[scores[places] >= bar]
-    return places[np.lexsort((items[places], -scores[places]))][:k]
+    ``items`` are ascending and ``seen`` holds each user's own, or None. Places without an item have a score of -inf.
+    """
+    lengths = np.sqrt(np.square(vectors).sum(axis=1))
+    order = np.argsort(-lengths, kind="stable")
+    reach = np.sqrt(np.square(users).sum(axis=1)) * (1 + 1e-9)  # rounding must not end a search too early
+    met = [None if own is None or not len(own) else np.searchsorted(items, own) for own in seen]
+    top, chosen = np.full((len(users), k), -np.inf), np.zeros((len(users), k), items.dtype)
+    start, width, computed = 0, max(FIRST_ITEMS, k), 0
+    active = np.arange(len(users))
+    while start < len(order) and len(active):
+        width = min(width, max(SCORES_AT_ONCE // len(active), 1))
+        places = order[start : start + width]
+        scores = np.zeros((len(active), len(places)))
+        for j in range(users.shape[1]):
+            scores += users[active, j, None] * vectors[None, places, j]
+        computed += scores.size
+        where = np.full(len(items), -1)
+        where[places] = np.arange(len(places))
+        for row, user in enumerate(active.tolist()):
+            if met[user] is not None:
+                own = where[met[user]]
+                scores[row, own[own >= 0]] = -np.inf
+        for row in np.flatnonzero(scores.max(axis=1) >= top[active, -1]).tolist():
+            user = active[row]
+            near = np.flatnonzero((scores[row] >= top[user, -1]) & (scores[row] > -np.inf))
+            both, ids = np.append(top[user], scores[row, near]), np.append(chosen[user], items[places[near]])
+            best = np.lexsort((ids, -both))[:k]
+            top[user], chosen[user] = both[best], ids[best]
+        start, width = start + len(places), 2 * width
+        if start < len(order):
+            active = active[reach[active] * lengths[order[start]] >= top[active, -1]]
+    return top, chosen, computed
 
 
 def _rank_block(sent, weights: Sequence[float], bias: float, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items, vectors = sent.value
-        at_once = max(1, SCORES_AT_ONCE // len(items))
         for batch in batches:
-            for start in range(0, len(batch), at_once):
-                part = batch.iloc[start : start + at_once]
-                users = np.stack(part["user_vec"].to_numpy())
-                scores = np.zeros((len(part), len(items)))
-                for j, weight in enumerate(weights):
-                    scores += users[:, j, None] * vectors[None, :, j] * weight
-                scores += bias
-                for row, (user, seen) in enumerate(zip(part["user"], part["seen"])):
-                    if seen is not None:
-                        scores[row, np.searchsorted(items, seen)] = -np.inf
-                    best = best_unseen(scores[row], items, k)
-                    yield pd.DataFrame({"user": user, "item": items[best], "logit": scores[row, best]})
+            for start in range(0, len(batch), USERS_AT_ONCE):
+                part = batch.iloc[start : start + USERS_AT_ONCE]
+                users = np.stack(part["user_vec"].to_numpy()) * np.asarray(weights)
+                scores, chosen, _ = best_items(users, part["seen"].tolist(), items, vectors, k)
+                found = scores > -np.inf
+                yield pd.DataFrame({"user": np.repeat(part["user"].to_numpy(), found.sum(axis=1)), "item": chosen[found], "logit": scores[found] + bias})
 
     return run
 

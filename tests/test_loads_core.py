@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -119,3 +120,38 @@ def test_click_files_by_header_name(spark, tmp_path):
     test.write_text("Id,I1\n9,1\n")
     with pytest.raises(ValueError, match="no column I2"):
         loads.load_click_logs(spark, str(train), str(test))
+
+
+def test_pruned_search_equals_full_scan():
+    rng = np.random.default_rng(4)
+    items = np.sort(rng.choice(10_000, 5000, replace=False))
+    vectors = rng.normal(size=(5000, 8)) * rng.lognormal(0, 1, (5000, 1))
+    vectors[1:40] = vectors[0]  # ties
+    users = np.concatenate([rng.normal(size=(30, 8)), np.zeros((1, 8))])
+    seen = [None, items[:60], items, *(rng.choice(items, 50, replace=False) for _ in range(28))]
+    scores, chosen, computed = recommend.best_items(users, seen, items, vectors, 10)
+    full = sum(users[:, j, None] * vectors[None, :, j] for j in range(8))
+    for row, own in enumerate(seen):
+        left = np.isin(items, [] if own is None else own, invert=True)
+        best = np.lexsort((items[left], -full[row, left]))[:10]
+        assert chosen[row][: len(best)].tolist() == items[left][best].tolist()
+        assert (scores[row] > -np.inf).sum() == len(best)
+    assert computed < full.size / 3
+
+
+def test_empty_and_partly_filled_tables(spark, tmp_path):
+    from rankline.operators.features import fit_moments, standardize
+    from rankline.plans import candidates, ratings
+    from rankline.streaming.jobs import is_late
+
+    kinds = "user long, item long, rating int, ts long"
+    spark.createDataFrame([(1, None, 3, 5)], kinds).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([(1, "(1,2)\t3"), (2, "(7,2)\t3")], "list_id long, line string").write.parquet(f"{tmp_path}/candidates.parquet")
+    assert ratings.train_samples(spark, str(tmp_path)).count() == 0
+    assert ratings.holdout_candidates(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    # The first user has a rating, though of no known item.
+    assert [r.user for r in candidates.leak_check(spark, str(tmp_path)).collect()] == [7]
+    empty = spark.createDataFrame([], "I1 double")
+    assert standardize(empty, fit_moments(empty, ["I1"]), ["I1"]).count() == 0
+    reviews = spark.createDataFrame([(None, 0)], "arrived_at timestamp, unixReviewTime long")
+    assert [r[0] for r in reviews.select(is_late()).collect()] == [False]
