@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
 ``documents``; the last returns token ids.
+
+Null and empty texts pass all stages, as documents without tokens. Rows that repeat a document id stay or go
+together. Without documents every stage returns no rows.
 """
 
 from __future__ import annotations
