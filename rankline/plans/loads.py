@@ -62,3 +62,29 @@ def load_click_logs(spark: SparkSession, train_path: str, test_path: str, out: s
     write_table(bad, f"{output_dir(spark, out, 'click-logs')}/quarantine")
     dense = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in DENSE]
     return rows.filter(F.col(UNREADABLE).isNull()).select("Id", "Label", *dense, *SPARSE)
+
+
+SAMPLE_FIELDS = {"user_id": "bigint", "gender": "bigint", "age": "double", "hist": None, "hist_len": "int", "movie_id": "bigint", "movie_type_id": "bigint", "label": "int"}
+
+
+def load_movie_samples(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Behaviour samples from a file of eight TAB-separated fields a line; lines that don't fit go to ``quarantine``.
+
+    ``hist`` keeps the non-zero ids of the comma-joined history. Empty fields and NaN are NULL, an empty history is empty.
+    """
+    parts = F.split("line", "\t", -1)
+    values, fits = [], F.size(parts) == len(SAMPLE_FIELDS)
+    for place, (name, kind) in enumerate(SAMPLE_FIELDS.items()):
+        text = F.trim(F.get(parts, F.lit(place)))
+        if kind is None:
+            ids = F.when(text == "", F.array().cast("array<bigint>")).otherwise(F.transform(F.split(text, ","), lambda x: F.trim(x).try_cast("bigint")))
+            fits = fits & ~F.exists(ids, lambda x: x.isNull())
+            value = F.filter(ids, lambda x: x != 0)
+        else:
+            number = text.try_cast(kind)
+            fits = fits & ((text == "") | number.isNotNull())
+            value = F.when(~F.isnan(number), number) if kind == "double" else number
+        values.append(value.alias(name))
+    lines = file_lines(spark, path).withColumnRenamed("value", "line").withColumn("fits", F.coalesce(fits, F.lit(False)))
+    write_table(lines.filter(~F.col("fits")).select("line"), f"{output_dir(spark, out, 'movie-samples')}/quarantine")
+    return lines.filter("fits").select(*values)

@@ -155,3 +155,12 @@ def test_empty_and_partly_filled_tables(spark, tmp_path):
     assert standardize(empty, fit_moments(empty, ["I1"]), ["I1"]).count() == 0
     reviews = spark.createDataFrame([(None, 0)], "arrived_at timestamp, unixReviewTime long")
     assert [r[0] for r in reviews.select(is_late()).collect()] == [False]
+
+
+def test_movie_samples_from_text(spark, tmp_path):
+    lines = ["1\t2\t25.0\t5, 6,0,5,0\t3\t9\t4\t1", "2\t1\tNaN\t\t0\t9\t\t0", "3\t1\t\t7,x\t1\t9\t4\t1", "4\t1\t18\t7\t1\t9\t4", "", "5\t1\t18\t7\t1\t9.5\t4\t1"]
+    (tmp_path / "samples.tsv").write_text("\n".join(lines) + "\n")
+    rows = loads.load_movie_samples(spark, str(tmp_path / "samples.tsv"), str(tmp_path / "out")).orderBy("user_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 25.0, [5, 6, 5], 3, 9, 4, 1), (2, 1, None, [], 0, 9, None, 0)]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert sorted(r.line for r in bad) == sorted(lines[2:])
