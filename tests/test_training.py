@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from rankline.functions.hashing import seeded_hash
 from rankline.models.din import DINModel
 from rankline.models.layers import Adam, bce_with_logits
 from rankline.models.ncf import NCFModel
-from rankline.models.training import FitSettings, TableModel, score_by_table, train_epoch, with_vectors
+from rankline.models.training import FitSettings, TableModel, _with_vectors, run_epochs, score_by_table, train_epoch, with_vectors
 from rankline.plans.behaviour import din_batch
 from rankline.plans.ctr_models import click_model, tabular_batch
 from rankline.plans.ncf_models import pair_batch
@@ -122,3 +124,27 @@ def test_only_own_scratch_folders_are_deleted(spark, tmp_path):
     with pytest.raises(ValueError):
         discard_scratch(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_rows_and_vectors_hold_no_null_lists(spark, tmp_path):
+    rows, schema = click_rows(np.random.default_rng(3), 40)
+    data = spark.createDataFrame(rows, schema)
+    fit = train_epoch(data, ["id"], "label", TableModel(click_model("wide_deep", dim=4), tabular_batch, SETTINGS), 1, 40, f"{tmp_path}/one")
+    both = _with_vectors(data, fit, 2, F.col("id"), parts=1)
+    lists = ["dense", "sparse", "keys", "values"]
+    assert both.where(" or ".join(f"{name} is null" for name in lists)).count() == 0
+    assert both.where("key is not null").select(F.max(F.size("values"))).first()[0] == fit.layout.width
+
+
+def test_an_epoch_is_reported_while_the_next_one_trains(spark):
+    begun = threading.Event()
+
+    def train(fit, epoch):
+        assert epoch == 1 or begun.wait(30)
+        return fit + epoch
+
+    def report(fit, epoch):
+        begun.set()
+        return epoch, fit
+
+    assert run_epochs(spark, 0, range(1, 4), train, report) == [(1, 1), (2, 3), (3, 6)]
