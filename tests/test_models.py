@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -292,3 +293,16 @@ def test_scoring_jobs_fit_as_long_as_the_fit_jobs(spark, data_root, tmp_out, mon
         with pytest.raises(Reached) as reached:
             job(spark, os.path.join(data_root, "sf0.001"), f"{tmp_out}/{k}")
         assert reached.value.args == (expected[k],)
+
+
+def test_attention_pool_needs_no_list_of_products():
+    rng, n = np.random.default_rng(4), 512
+    model = TabularModel("afm", [20] * 26)
+    params, state = model.init(rng)
+    batch = {"dense": rng.random((n, 13)), "sparse": rng.integers(0, 20, (n, 26))}
+    tracemalloc.start()
+    model.forward(params, state, batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    products = n * 325 * model.dim * 8
+    assert peak < 2 * products
