@@ -116,3 +116,12 @@ def test_holdout_lists_laws(spark, base, tmp_out):
     assert lines.count() == users2
     train = spark.read.parquet(f"{tmp_out}/train_pairs")
     assert train.join(held, ["user", "item"], "left_semi").count() == 0
+
+
+def test_count_up_to(spark):
+    from rankline.operators.sampling import count_up_to
+
+    ascending = [0, 0, 1, 4, 4, 4, 9]
+    rows = spark.range(-1, 11).select("id", F.array(*[F.lit(x) for x in ascending]).alias("a"))
+    got = {r.id: r.n for r in rows.select("id", count_up_to(F.col("a"), F.col("id"), 7).alias("n")).collect()}
+    assert got == {x: sum(a <= x for a in ascending) for x in range(-1, 11)}
