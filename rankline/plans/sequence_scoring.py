@@ -1,8 +1,8 @@
 """Scoring behaviour samples with the sequence models, on executors, batch by batch.
 
-Histories are parsed to id arrays by Spark, then each Arrow batch is padded
-to its own longest history and run through NumPy. Results never depend on
-which rows share a batch. The weights here are fixed formulas
+Histories are parsed to id arrays by Spark. Rows with histories of similar
+length are padded to the longest of them and run through NumPy, ``CHUNK`` rows
+at a time. Results never depend on which rows share a batch. The weights here are fixed formulas
 (:func:`rankline.models.sequence.formula_weights`), so every result can be
 recomputed independently; fitted weights plug into the same functions.
 
@@ -23,6 +23,7 @@ from rankline.plans.movies import history, movie_samples
 from rankline.session import ship_package
 
 DIM = 8
+CHUNK = 256  # bounds the memory of a task, whatever the rows of an Arrow batch
 TARGET_SHIFT = 0.5
 VEC = T.ArrayType(T.DoubleType())
 
@@ -45,11 +46,15 @@ def _map(df: DataFrame, fn, out_fields: list[T.StructField]) -> DataFrame:
             if not len(pdf):
                 continue
             hists = [np.asarray([x for x in h if x is not None], dtype=np.int64) for h in pdf["hist"]]
-            ids, mask = seq.pad_batch(hists)
-            out = pdf[names].copy()
-            for name, values in fn(weights, pdf, ids, mask).items():
-                out[name] = values
-            yield out
+            order = np.argsort([len(h) for h in hists], kind="stable")
+            for at in range(0, len(order), CHUNK):
+                places = order[at : at + CHUNK]
+                ids, mask = seq.pad_batch([hists[k] for k in places])
+                rows = pdf.iloc[places]
+                out = rows[names].copy()
+                for name, values in fn(weights, rows, ids, mask).items():
+                    out[name] = values
+                yield out
 
     return df.mapInPandas(run, schema)
 

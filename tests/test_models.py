@@ -306,3 +306,13 @@ def test_attention_pool_needs_no_list_of_products():
     tracemalloc.stop()
     products = n * 325 * model.dim * 8
     assert peak < 2 * products
+
+
+def test_sequence_scoring_takes_few_rows_at_once(spark):
+    from pyspark.sql import types as T
+
+    from rankline.plans.sequence_scoring import CHUNK, _map
+
+    rows = spark.range(3 * CHUNK, numPartitions=1).select("id", F.sequence(F.lit(1), F.col("id") % 50 + 1).alias("hist"))
+    found = _map(rows, lambda w, pdf, ids, mask: {"n": len(pdf)}, [T.StructField("n", T.LongType())])
+    assert found.agg(F.max("n"), F.count_distinct("id")).first() == (CHUNK, 3 * CHUNK)
