@@ -15,8 +15,10 @@ from rankline.models.ncf import NCFModel
 from rankline.models.training import FitSettings, TableModel, _with_vectors, run_epochs, score_by_table, train_epoch, with_vectors
 from rankline.plans.behaviour import din_batch
 from rankline.plans.ctr_models import click_model, tabular_batch
+from rankline.plans.ctr import prepared_clicks
 from rankline.plans.ncf_models import pair_batch
 from rankline.session import discard_scratch, stage_table
+from rankline.sources.schemas import DENSE, SPARSE
 
 SETTINGS = FitSettings(batch_size=8, local_steps=3, lr=0.01)
 N_IDS = 30
@@ -136,6 +138,14 @@ def test_rows_and_vectors_hold_no_null_lists(spark, tmp_path):
     assert both.where("key is not null").select(F.max(F.size("values"))).first()[0] == fit.layout.width
 
 
+def test_clicks_in_one_file_are_prepared_by_all_cores(spark, tmp_path):
+    values = [F.col("Id").cast("double").alias(c) for c in DENSE] + [F.col("Id").cast("string").alias(c) for c in SPARSE]
+    rows = spark.range(0, 400, 1, 1).select(F.col("id").alias("Id"), (F.col("id") % 2).cast("int").alias("Label"))
+    rows.select("Id", "Label", *values).write.parquet(f"{tmp_path}/ctr_train.parquet")
+    prepared, _ = prepared_clicks(spark, str(tmp_path), with_test=False)
+    assert prepared.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+
+
 def test_an_epoch_is_reported_while_the_next_one_trains(spark):
     begun = threading.Event()
 
