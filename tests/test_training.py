@@ -17,7 +17,7 @@ from rankline.plans.behaviour import din_batch
 from rankline.plans.ctr_models import click_model, tabular_batch
 from rankline.plans.ctr import prepared_clicks
 from rankline.plans.ncf_models import pair_batch
-from rankline.session import discard_scratch, stage_table
+from rankline.session import FREE_SHUFFLES, discard_scratch, shuffles_freed, stage_table
 from rankline.sources.schemas import DENSE, SPARSE
 
 SETTINGS = FitSettings(batch_size=8, local_steps=3, lr=0.01)
@@ -146,6 +146,18 @@ def test_clicks_in_one_file_are_prepared_by_all_cores(spark, tmp_path):
     assert prepared.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
 
 
+def test_shuffle_files_end_with_their_query(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> int:
+        return sum(block.isShuffle() for block in (blocks.getAllBlocks().apply(k) for k in range(blocks.getAllBlocks().size())))
+
+    before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES)
+    with shuffles_freed(spark):
+        assert spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count().count() == 7
+    assert shuffled() <= before and spark.conf.get(FREE_SHUFFLES) == setting
+
+
 def test_an_epoch_is_reported_while_the_next_one_trains(spark):
     begun = threading.Event()
 
