@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankline.functions.hashing import seeded_hash
+from rankline.models import training
 from rankline.models.din import DINModel
 from rankline.models.layers import Adam, bce_with_logits
 from rankline.models.ncf import NCFModel
@@ -138,6 +139,20 @@ def test_rows_and_vectors_hold_no_null_lists(spark, tmp_path):
     assert both.where("key is not null").select(F.max(F.size("values"))).first()[0] == fit.layout.width
 
 
+def test_groups_of_a_task_share_their_vectors(spark, tmp_path, monkeypatch):
+    rows, schema = click_rows(np.random.default_rng(4), 200)
+    data = stage_table(spark.createDataFrame(rows, schema), "rows")
+    scores = []
+    for name, most in (("apart", 4096), ("shared", 2)):
+        monkeypatch.setattr(training, "TASKS", (64, most))
+        fit = TableModel(click_model("wide_deep", dim=4), tabular_batch, SETTINGS)
+        for epoch in (1, 2):
+            fit = train_epoch(data, ["id"], "label", fit, epoch, len(rows), f"{tmp_path}/{name}-{epoch}")
+        scores.append({r.id: r.logit for r in score_by_table(data, fit, ["id"], ["id"]).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+    assert _with_vectors(data, fit, 40, F.col("id")).where("key is not null").count() <= 2 * N_IDS
+
+
 def test_clicks_in_one_file_are_prepared_by_all_cores(spark, tmp_path):
     values = [F.col("Id").cast("double").alias(c) for c in DENSE] + [F.col("Id").cast("string").alias(c) for c in SPARSE]
     rows = spark.range(0, 400, 1, 1).select(F.col("id").alias("Id"), (F.col("id") % 2).cast("int").alias("Label"))
