@@ -153,6 +153,26 @@ def test_groups_of_a_task_share_their_vectors(spark, tmp_path, monkeypatch):
     assert _with_vectors(data, fit, 40, F.col("id")).where("key is not null").count() <= 2 * N_IDS
 
 
+def test_rows_scored_again_need_no_new_search_for_their_vectors(spark, tmp_path):
+    rows, schema = click_rows(np.random.default_rng(6), 100)
+    data, known, found = stage_table(spark.createDataFrame(rows, schema), "rows"), {}, []
+    fit = TableModel(click_model("wide_deep", dim=4), tabular_batch, SETTINGS)
+    for epoch in (1, 2):
+        fit = train_epoch(data, ["id"], "label", fit, epoch, len(rows), f"{tmp_path}/{epoch}")
+        scores = {r.id: r.logit for r in score_by_table(data, fit, ["id"], ["id"], len(rows), known).collect()}
+        assert scores == pytest.approx({r.id: r.logit for r in score_by_table(data, fit, ["id"], ["id"]).collect()}, rel=1e-9)
+        found.append(dict(known))
+    assert len(known) == 1 and all(found[0][k] is found[1][k] for k in known)
+
+
+def test_tasks_keep_all_cores_busy_to_the_end(spark):
+    rows, schema = click_rows(np.random.default_rng(7), 20)
+    data, fit = spark.createDataFrame(rows, schema), TableModel(click_model("wide_deep", dim=4), tabular_batch, SETTINGS)
+    cores = spark.sparkContext.defaultParallelism
+    for groups in (8 * cores + 1, 99 * cores + 1):
+        assert _with_vectors(data, fit, groups, F.col("id")).rdd.getNumPartitions() % cores == 0
+
+
 def test_clicks_in_one_file_are_prepared_by_all_cores(spark, tmp_path):
     values = [F.col("Id").cast("double").alias(c) for c in DENSE] + [F.col("Id").cast("string").alias(c) for c in SPARSE]
     rows = spark.range(0, 400, 1, 1).select(F.col("id").alias("Id"), (F.col("id") % 2).cast("int").alias("Label"))
