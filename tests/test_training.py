@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,8 +18,8 @@ from rankline.models.training import FitSettings, TableModel, _with_vectors, run
 from rankline.plans.behaviour import din_batch
 from rankline.plans.ctr_models import click_model, tabular_batch
 from rankline.plans.ctr import prepared_clicks
-from rankline.plans.ncf_models import pair_batch
-from rankline.session import FREE_SHUFFLES, discard_scratch, shuffles_freed, stage_table
+from rankline.plans.ncf_models import fit_ncf, pair_batch
+from rankline.session import FREE_SHUFFLES, checkpoint_dir, discard_scratch, shuffles_freed, stage_table
 from rankline.sources.schemas import DENSE, SPARSE
 
 SETTINGS = FitSettings(batch_size=8, local_steps=3, lr=0.01)
@@ -205,3 +206,23 @@ def test_an_epoch_is_reported_while_the_next_one_trains(spark):
         return epoch, fit
 
     assert run_epochs(spark, 0, range(1, 4), train, report) == [(1, 1), (2, 3), (3, 6)]
+
+
+def test_large_orders_are_sorted_as_one_number(spark):
+    rows = [(k * 7919 % 2**60 + 2**59, 1, k % N_IDS, 0) for k in range(0, 2**50, 2**44)]
+    data = spark.createDataFrame(rows, "id long, label int, user long, item long")
+    fit = TableModel(NCFModel("gmf", 1, 1), pair_batch, SETTINGS)
+    dealt = _with_vectors(data, fit, 5, F.col("id"))
+    for part in dealt.rdd.glom().collect():
+        assert [(r.group, r.id) for r in part] == sorted((r.id % 5, r.id) for r in part)
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [_place" in plan and plan.split("Sort [_place")[1].split("]")[0].count("ASC") == 1
+
+
+def test_samples_of_finished_epochs_leave_the_disks(spark, data_root, tmp_path):
+    folder, added = Path(checkpoint_dir(spark).removeprefix("file:")), []
+    for epochs in (1, 3):
+        before = len(list(folder.iterdir()))
+        fit_ncf(spark, f"{data_root}/sf0.001", "gmf", f"{tmp_path}/{epochs}", epochs=epochs)
+        added.append(len(list(folder.iterdir())) - before)
+    assert added[0] == added[1]
