@@ -219,10 +219,14 @@ def test_large_orders_are_sorted_as_one_number(spark):
     assert "Sort [_place" in plan and plan.split("Sort [_place")[1].split("]")[0].count("ASC") == 1
 
 
-def test_samples_of_finished_epochs_leave_the_disks(spark, data_root, tmp_path):
+def test_samples_of_finished_epochs_leave_the_disks(spark, tmp_path):
+    ratings = [(user, item, 5, 10 * user + item) for user in range(8) for item in range(user, user + 6)]
+    spark.createDataFrame(ratings, "user long, item long, rating int, ts long").write.parquet(f"{tmp_path}/ratings.parquet")
+    lines = [(user, "\t".join([f"({user},{user})", *[str((user + k) % 14) for k in range(6, 14)]])) for user in range(8)]
+    spark.createDataFrame(lines, "list_id long, line string").write.parquet(f"{tmp_path}/candidates.parquet")
     folder, added = Path(checkpoint_dir(spark).removeprefix("file:")), []
     for epochs in (1, 3):
         before = len(list(folder.iterdir()))
-        fit_ncf(spark, f"{data_root}/sf0.001", "gmf", f"{tmp_path}/{epochs}", epochs=epochs)
+        fit_ncf(spark, str(tmp_path), "gmf", f"{tmp_path}/out-{epochs}", epochs=epochs)
         added.append(len(list(folder.iterdir())) - before)
     assert added[0] == added[1]
